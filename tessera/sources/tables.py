@@ -76,3 +76,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return a fresh scan of what was written.
+
+    Reading the written files back cuts the lineage: later steps, and a retry after a lost executor, start
+    from the stored table instead of recomputing the plan that produced it.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -30,3 +30,10 @@ def root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tessera-test-")
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    def pick(name: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return pick
