@@ -56,3 +56,31 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
               cols: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Add ``prefix + c`` = value of ``c`` in the key's next row by ``order``; see ``with_previous``."""
     return _neighbour(df, keys, order, bucket, cols, prefix, forward=True)
+
+
+def with_session_start(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                       gap_seconds: int, name: str = "session_start") -> DataFrame:
+    """Add ``name`` = the first timestamp of the inactivity session each row belongs to.
+
+    ``order[0]`` is the timestamp; later entries break ties. A session of a key starts at its first row and
+    at every row more than ``gap_seconds`` after the key's previous row (a gap of exactly ``gap_seconds``
+    continues the session). The previous row comes from ``with_previous``; the running "latest start so far"
+    is a window per (key, bucket) plus a carry from earlier buckets, found on the one-row-per-bucket summary,
+    so no task ever sorts a whole hot key.
+    """
+    keys, order = list(keys), list(order)
+    ts = order[0]
+    b = "__sbucket"
+    prev = with_previous(df.withColumn(b, bucket), keys, order, F.col(b), [ts], prefix="__sp_")
+    is_new = (~F.col("__sp_exists")) | (
+        F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__sp_" + ts)) > F.lit(gap_seconds * 1_000_000))
+    marked = prev.withColumn("__start", F.when(is_new, F.col(ts))).drop("__sp_" + ts, "__sp_exists")
+    running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("__run", F.max("__start").over(running))
+    carry = (marked.groupBy(*keys, b).agg(F.max("__start").alias("__last"))
+             .withColumn("__carry", F.max("__last").over(
+                 Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
+             .drop("__last"))
+    return (marked.join(carry, [*keys, b], "left")
+            .withColumn(name, F.coalesce("__run", "__carry"))
+            .drop(b, "__start", "__run", "__carry"))
