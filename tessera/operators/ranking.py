@@ -48,7 +48,7 @@ def ntile_buckets(df: DataFrame, order: Sequence[Column], n: int, name: str = "b
     before it, after a range partitioning on the order, so no single task sorts everything.
     """
     numbered = global_row_number(df, order, "__rn")
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = df.select(F.count(F.lit(1))).first()[0]
     q, r = divmod(total, n) if total else (0, 0)
     # Rows 1..r*(q+1) fill the first r buckets of size q+1, the rest buckets of size q.
     big = F.lit(r * (q + 1))
@@ -72,3 +72,37 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     return (local.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__local") + F.col("__off")).cast("long"))
             .drop("__pid", "__local", "__off"))
+
+
+def global_cumulative_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` over a total order, inclusive, without a single-partition window.
+
+    Same plan as ``global_row_number``: range partitions, a running sum inside each, and each
+    partition's offset from the per-partition totals (one row per partition).
+    """
+    parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = parts.withColumn("__pid", F.spark_partition_id()).withColumn(
+        "__local", F.sum(value).over(Window.partitionBy("__pid").orderBy(*order)
+                                     .rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = local.groupBy("__pid").agg(F.sum(value).alias("__n"))
+    offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
+    return (local.join(F.broadcast(offsets), "__pid")
+            .withColumn(name, (F.col("__local") + F.col("__off")).cast("long"))
+            .drop("__pid", "__local", "__off"))
+
+
+def global_ranks(df: DataFrame, by: str, descending: bool = True, rank_col: str = "rank",
+                 dense_col: str = "dense_rank") -> DataFrame:
+    """``rank`` and ``dense_rank`` of every row by column ``by`` over the whole relation.
+
+    Ranks are computed on the distinct values of ``by`` with their multiplicities: the dense rank is a
+    value's position, the rank one plus the rows holding better values. Both come from distributed
+    running counts, then join back on the value.
+    """
+    order = [F.col(by).desc()] if descending else [F.col(by).asc()]
+    values = df.groupBy(by).agg(F.count(F.lit(1)).alias("__m"))
+    values = global_row_number(values, order, "__dense")
+    values = global_cumulative_sum(values, order, "__m", "__upto")
+    values = values.select(by, (F.col("__upto") - F.col("__m") + 1).cast("int").alias(rank_col),
+                           F.col("__dense").cast("int").alias(dense_col))
+    return df.join(values, by, "left")

@@ -84,3 +84,24 @@ def with_session_start(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (marked.join(carry, [*keys, b], "left")
             .withColumn(name, F.coalesce("__run", "__carry"))
             .drop(b, "__start", "__run", "__carry"))
+
+
+def with_trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: int,
+                         aggs: dict[str, Column]) -> DataFrame:
+    """Add per-row aggregates over the same key's rows with ``ts`` in ``[ts - seconds, ts]`` (inclusive).
+
+    Rows are bucketed into periods of ``seconds``; a row's frame lies in its own period and the one before,
+    so every row is also copied, as context only, into the next period. The range window then runs per
+    (key, period): a task holds at most two periods of one key, however many rows the key has overall.
+    """
+    keys = list(keys)
+    micros = F.unix_micros(F.col(ts))
+    span = seconds * 1_000_000
+    base = df.withColumn("__t", micros).withColumn("__p", F.floor(F.col("__t") / F.lit(span)))
+    own = base.withColumn("__target", F.lit(True))
+    context = base.withColumn("__p", F.col("__p") + 1).withColumn("__target", F.lit(False))
+    w = Window.partitionBy(*keys, "__p").orderBy("__t").rangeBetween(-span, 0)
+    out = own.unionByName(context)
+    for name, agg in aggs.items():
+        out = out.withColumn(name, agg.over(w))
+    return out.filter(F.col("__target")).drop("__t", "__p", "__target")
