@@ -105,3 +105,30 @@ def with_trailing_window(df: DataFrame, keys: Sequence[str], ts: str, seconds: i
     for name, agg in aggs.items():
         out = out.withColumn(name, agg.over(w))
     return out.filter(F.col("__target")).drop("__t", "__p", "__target")
+
+
+def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, col: str,
+                       name: str) -> DataFrame:
+    """Add ``name`` = the last non-NULL ``col`` of the key up to and including each row, by ``order``.
+
+    Forward fill that stays bounded under a hot key: ``last(ignorenulls)`` runs per (key, bucket) and rows
+    without a value in their bucket so far take the last value of the nearest earlier bucket, found on a
+    one-row-per-bucket summary.
+    """
+    keys, order = list(keys), list(order)
+    b = "__fbucket"
+    framed = df.withColumn(b, bucket)
+    running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    framed = framed.withColumn("__fill", F.last(F.col(col), ignorenulls=True).over(running))
+    last_in_bucket = (framed.filter(F.col(col).isNotNull()).groupBy(*keys, b)
+                      .agg(F.max_by(F.col(col), F.struct(*order)).alias("__blast")))
+    carry = last_in_bucket.withColumn("__carry", F.last("__blast", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
+    # A bucket without any value has no summary row; it takes the carry of the nearest earlier summary row.
+    buckets = framed.select(*keys, b).distinct()
+    carry = (buckets.join(carry, [*keys, b], "left")
+             .withColumn("__carry", F.last(F.coalesce("__blast", "__carry"), ignorenulls=True).over(
+                 Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
+             .select(*keys, b, "__carry"))
+    return (framed.join(carry, [*keys, b], "left")
+            .withColumn(name, F.coalesce("__fill", "__carry")).drop(b, "__fill", "__carry"))
