@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import earliest_per_key
+from tessera.operators.merge import merge_on_keys
 from tessera.operators.ranking import global_ranks, ntile_buckets
 from tessera.operators.sequence import with_trailing_window
 from tessera.operators.watermark import watermark_dedup
@@ -72,20 +73,6 @@ def build_daily_ride_metrics(silver: DataFrame) -> DataFrame:
                  F.count_distinct("rider_id").alias("active_riders")))
 
 
-def merge_on_keys(current: DataFrame | None, updates: DataFrame, keys: list[str], out_path: str) -> DataFrame:
-    """Merge ``updates`` into the ``current`` table version and write the result as a new version at
-    ``out_path``: rows with matching keys (NULL equals NULL) are replaced, new keys inserted. Merging the same
-    updates again yields the same content, so a rerun of a night is harmless."""
-    merged = updates
-    if current is not None:
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & current[k].eqNullSafe(updates[k])
-        merged = current.join(updates, cond, "left_anti").unionByName(updates)
-    merged.write.mode("errorifexists").parquet(out_path)
-    return updates.sparkSession.read.parquet(out_path)
-
-
 def rides_daily_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
     """Daily ride metrics merged into the gold table on (ride_date, region_code); the night runs twice to
     show the merge is idempotent, and the gold table is returned."""
