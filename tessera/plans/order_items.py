@@ -42,16 +42,18 @@ def silver_with_payload(spark: SparkSession, root: str) -> DataFrame:
     return full.withColumn("p", parse_payload(F.col("payload"))).drop("payload")
 
 
-def build_items(orders: DataFrame) -> DataFrame:
-    """One row per payload item, 0-based position; orders without items give none."""
+def build_items(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per payload item, 0-based position; orders without items give none. ``keep`` names order
+    columns carried onto every item."""
     item = F.posexplode(F.col("p.items")).alias("item_pos", "it")
     return orders.filter(F.col("p").isNotNull()).select(
         "order_id", item, F.col("p.discount_pct").alias("discount_pct"), F.col("p.channel").alias("channel"),
         F.lower(F.trim(F.col("p.customer_email"))).alias("customer_email"),
-        F.col("p.shipping.address.city").alias("ship_city"),
+        F.col("p.shipping.address.city").alias("ship_city"), *keep,
     ).select("order_id", F.col("item_pos").cast("int").alias("item_pos"),
              F.col("it.product_id").alias("product_id"), F.col("it.quantity").alias("quantity"),
-             F.col("it.unit_price").alias("unit_price"), "discount_pct", "channel", "customer_email", "ship_city")
+             F.col("it.unit_price").alias("unit_price"), "discount_pct", "channel", "customer_email", "ship_city",
+             *keep)
 
 
 def order_items_flatten(spark: SparkSession, root: str) -> DataFrame:
