@@ -76,10 +76,15 @@ def _day_bucket() -> F.Column:
     return F.floor(F.col("ts_ms") / F.lit(86_400_000))
 
 
+def build_versions(changes: DataFrame) -> DataFrame:
+    """Type 2 versions (``valid_from``, ``valid_to``, image) without surrogate keys, for point-in-time joins."""
+    return history_from_changes(changes, "customer_id", list(ORDER), list(IMAGE), "change_ts",
+                                _day_bucket(), op="op", delete="d")
+
+
 def build_history(changes: DataFrame) -> DataFrame:
     """Type 2 versions with unique ``customer_key`` numbers in (customer_id, valid_from) order."""
-    versions = history_from_changes(changes, "customer_id", list(ORDER), list(IMAGE), "change_ts",
-                                    _day_bucket(), op="op", delete="d")
+    versions = build_versions(changes)
     keyed = global_row_number(versions, [F.col("customer_id"), F.col("valid_from")], "customer_key")
     return keyed.select("customer_key", "customer_id", *IMAGE, "valid_from", "valid_to", "is_current")
 
