@@ -89,3 +89,25 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+             all_strings: bool = False) -> DataFrame:
+    """Header CSV with an explicit schema, every column as text (``all_strings``), or an inferred schema.
+
+    Inference costs an extra pass over the files; production jobs pass a schema.
+    """
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif not all_strings:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
+
+
+def read_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """JSON (one object per line), ORC or Parquet files, with an explicit schema when given."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
