@@ -15,7 +15,7 @@ from tessera.operators.dedup import latest_per_key
 from tessera.operators.quality import Rule, passes_all, rule_report
 from tessera.plans.orders import (REGIONS, SILVER_ORDERS_SQL, build_gold_daily_revenue, drop_rules, load_silver,
                                   publish_gold_daily_revenue, typed_orders)
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
 LOYALTY_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
@@ -322,7 +322,7 @@ def quality_gate_publish(spark: SparkSession, root: str, as_of: dt.datetime = dt
     The checks are computed in full before the decision; the decision reads only the six check rows.
     """
     raw = read_table(spark, root, "raw_orders")
-    silver = load_silver(spark, root).checkpoint()
+    silver = cut_lineage(load_silver(spark, root))
     checks = silver_order_checks(silver, raw, as_of).collect()
     published = all(r["passed"] for r in checks)
     if published:

@@ -21,7 +21,7 @@ from tessera.operators.merge import merge_on_keys
 from tessera.operators.ranking import global_cumulative_sum
 from tessera.operators.skew import join_hot_keys
 from tessera.plans.orders import SILVER_ORDERS_SQL, build_gold_daily_revenue, load_silver
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
 LABEL_DATES = (dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 5, 1))
@@ -165,7 +165,7 @@ def model_input(rows: DataFrame) -> DataFrame:
 
 def fit_churn_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame, str]:
     """Fit on the training split and save the model; returns the model, the split rows and the model path."""
-    rows = with_split(churn_training_set(spark, root)).checkpoint()
+    rows = cut_lineage(with_split(churn_training_set(spark, root)))
     model = churn_pipeline().fit(model_input(rows.filter(F.col("split") == "train")))
     path = work_path(spark, "churn_model")
     model.save(path)
@@ -246,7 +246,7 @@ def revenue_training_rows(gold: DataFrame) -> DataFrame:
 def revenue_regressor(spark: SparkSession, root: str, test_from: dt.date = dt.date(2024, 6, 1)) -> DataFrame:
     """Train a boosted-tree regressor on days before ``test_from``; report test rmse, mae and the rmse of
     simply repeating last week's value."""
-    rows = revenue_training_rows(build_gold_daily_revenue(load_silver(spark, root))).checkpoint()
+    rows = cut_lineage(revenue_training_rows(build_gold_daily_revenue(load_silver(spark, root))))
     region = StringIndexer(inputCol="region", outputCol="region_index", handleInvalid="keep")
     vec = VectorAssembler(inputCols=["weekday", "region_index", "lag_7"], outputCol="features")
     gbt = GBTRegressor(labelCol="revenue", featuresCol="features", maxIter=100, maxDepth=3, stepSize=0.05,

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tessera.functions.parsing import clean_lower, clean_upper, digits_id, parse_timestamp, plain_decimal
 from tessera.plans.order_items import parse_payload
 from tessera.plans.orders import SILVER_ORDERS_SQL, silver_orders, silver_orders_full
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
 SPLIT_AT = dt.datetime(2024, 6, 1)
@@ -275,7 +275,7 @@ def tolerant_copy(raw: DataFrame) -> DataFrame:
 
 def orders_copy_tolerant(spark: SparkSession, root: str) -> DataFrame:
     """Copy bronze orders into the typed table, logging rows that do not fit with their raw text."""
-    copied = tolerant_copy(read_table(spark, root, "raw_orders")).checkpoint()
+    copied = cut_lineage(tolerant_copy(read_table(spark, root, "raw_orders")))
     base = work_path(spark, "orders_typed_copy")
     typed_cols = [name for _, _, name in _conversions()]
     copied.filter("fits").select(*typed_cols).write.parquet(f"{base}/target")

@@ -15,7 +15,7 @@ from tessera.operators.merge import merge_on_keys
 from tessera.operators.ranking import global_ranks, ntile_buckets
 from tessera.operators.sequence import with_trailing_window
 from tessera.operators.watermark import watermark_dedup
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
 WATERMARK_SECONDS = 2 * 3600
@@ -76,7 +76,7 @@ def build_daily_ride_metrics(silver: DataFrame) -> DataFrame:
 def rides_daily_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
     """Daily ride metrics merged into the gold table on (ride_date, region_code); the night runs twice to
     show the merge is idempotent, and the gold table is returned."""
-    metrics = build_daily_ride_metrics(load_silver_rides(spark, root)).checkpoint()
+    metrics = cut_lineage(build_daily_ride_metrics(load_silver_rides(spark, root)))
     target = work_path(spark, "rides_daily_metrics")
     first = merge_on_keys(None, metrics, ["ride_date", "region_code"], f"{target}/v1")
     return merge_on_keys(first, metrics, ["ride_date", "region_code"], f"{target}/v2")
@@ -185,7 +185,7 @@ def write_by_date(df: DataFrame, path: str, date_col: str) -> int:
 
 def rider_daily_spend(spark: SparkSession, root: str, min_amount: float = 0) -> DataFrame:
     """The production batch job: computes daily rider spend, writes it by spend date and validates the write."""
-    daily = build_rider_daily_spend(read_table(spark, root, "rides"), min_amount).checkpoint()
+    daily = cut_lineage(build_rider_daily_spend(read_table(spark, root, "rides"), min_amount))
     path = work_path(spark, "rider_daily_spend")
     expected = daily.count()
     written = write_by_date(daily, path, "spend_date")

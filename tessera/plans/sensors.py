@@ -89,33 +89,35 @@ FROM x GROUP BY 1, 2
 
 # ---------------------------------------------------------------- overheat alerts
 
-def _alerts_for_sensor(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one sensor's hot minutes in time order: count consecutive minutes, fire on the third, then stay
-    silent for the silence period; firing restarts the count."""
-    pdf = pdf.sort_values("window_start")
-    out, count, prev, last_alert = [], 0, None, None
-    minute, silence = pd.Timedelta(minutes=1), pd.Timedelta(minutes=SILENCE_MINUTES)
-    for t, temp in zip(pdf["window_start"], pdf["max_temp"]):
-        count = count + 1 if prev is not None and t - prev == minute else 1
-        prev = t
-        if count >= STREAK_MINUTES and (last_alert is None or t - last_alert >= silence):
-            out.append((t, temp))
-            last_alert, count = t, 0
-    sensor = pdf["sensor_id"].iloc[0]
-    return pd.DataFrame({"sensor_id": pd.Series([sensor] * len(out), dtype="object"),
-                         "alert_time": pd.to_datetime(pd.Series([a for a, _ in out], dtype="object")),
-                         "max_temp": pd.Series([m for _, m in out], dtype="float64")})
-
-
-def overheat_alerts(minutes: DataFrame) -> DataFrame:
+def overheat_alerts(minutes: DataFrame, limit: float = OVERHEAT_C, streak: int = STREAK_MINUTES,
+                    silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
     """Alerts from minute windows (``sensor_id, window_start, max_temp``).
 
     Only hot minutes reach the per-sensor pass, and a sensor has at most one row per minute, so a group
-    is bounded by the minutes of the time span, not by the number of readings.
+    is bounded by the minutes of the time span, not by the number of readings. The per-sensor walk is a
+    closure, so it ships to executors by value and needs nothing of this package installed there.
     """
-    hot = minutes.filter(F.col("max_temp") > OVERHEAT_C).select("sensor_id", "window_start", "max_temp")
+
+    def per_sensor(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Walk one sensor's hot minutes in time order: count consecutive minutes, fire on the streak-th,
+        # then stay silent for the silence period; firing restarts the count.
+        pdf = pdf.sort_values("window_start")
+        out, count, prev, last_alert = [], 0, None, None
+        minute, silence = pd.Timedelta(minutes=1), pd.Timedelta(minutes=silence_minutes)
+        for t, temp in zip(pdf["window_start"], pdf["max_temp"]):
+            count = count + 1 if prev is not None and t - prev == minute else 1
+            prev = t
+            if count >= streak and (last_alert is None or t - last_alert >= silence):
+                out.append((t, temp))
+                last_alert, count = t, 0
+        sensor = pdf["sensor_id"].iloc[0]
+        return pd.DataFrame({"sensor_id": pd.Series([sensor] * len(out), dtype="object"),
+                             "alert_time": pd.to_datetime(pd.Series([a for a, _ in out], dtype="object")),
+                             "max_temp": pd.Series([m for _, m in out], dtype="float64")})
+
+    hot = minutes.filter(F.col("max_temp") > limit).select("sensor_id", "window_start", "max_temp")
     return hot.groupBy("sensor_id").applyInPandas(
-        _alerts_for_sensor, "sensor_id string, alert_time timestamp, max_temp double")
+        per_sensor, "sensor_id string, alert_time timestamp, max_temp double")
 
 
 def sensor_overheat_alerts(spark: SparkSession, root: str) -> DataFrame:

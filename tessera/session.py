@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle partitions at run time; skew-join
 # splitting handles hot keys that the explicit skew operators do not cover.
@@ -45,7 +45,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     be set to a location every executor can reach; only a ``local`` master gets a temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
+    if not root:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder before running jobs")
@@ -67,3 +72,10 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with its lineage cut, so a lost
+    executor recomputes from the checkpoint rather than from the sources."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
