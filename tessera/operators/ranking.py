@@ -74,21 +74,31 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
             .drop("__pid", "__local", "__off"))
 
 
-def global_cumulative_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
-    """Running sum of ``value`` over a total order, inclusive, without a single-partition window.
+def global_running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str, Column | str]) -> DataFrame:
+    """Running sums (inclusive) of several values over one total order, in a single distributed pass.
 
-    Same plan as ``global_row_number``: range partitions, a running sum inside each, and each
-    partition's offset from the per-partition totals (one row per partition).
+    Same plan as ``global_row_number``: range partitions, running sums inside each, and each partition's
+    offsets from the per-partition totals (one row per partition).
     """
-    parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    local = parts.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__local", F.sum(value).over(Window.partitionBy("__pid").orderBy(*order)
-                                     .rowsBetween(Window.unboundedPreceding, 0)))
-    sizes = local.groupBy("__pid").agg(F.sum(value).alias("__n"))
-    offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
-    return (local.join(F.broadcast(offsets), "__pid")
-            .withColumn(name, (F.col("__local") + F.col("__off")).cast("long"))
-            .drop("__pid", "__local", "__off"))
+    names = list(sums)
+    vals = {n: (F.col(v) if isinstance(v, str) else v) for n, v in sums.items()}
+    parts = (df.withColumns({f"__v_{n}": vals[n] for n in names})
+             .repartitionByRange(*order).sortWithinPartitions(*order))
+    w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = parts.withColumn("__pid", F.spark_partition_id()).withColumns(
+        {f"__l_{n}": F.sum(f"__v_{n}").over(w) for n in names})
+    sizes = local.groupBy("__pid").agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in names])
+    before = Window.orderBy("__pid")
+    offsets = sizes.select("__pid", *[(F.sum(f"__t_{n}").over(before) - F.col(f"__t_{n}")).alias(f"__o_{n}")
+                                      for n in names])
+    out = local.join(F.broadcast(offsets), "__pid")
+    out = out.withColumns({n: (F.col(f"__l_{n}") + F.col(f"__o_{n}")).cast("long") for n in names})
+    return out.drop("__pid", *[f"__{k}_{n}" for n in names for k in ("v", "l", "o")])
+
+
+def global_cumulative_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Running sum of ``value`` over a total order, inclusive, without a single-partition window."""
+    return global_running_sums(df, order, {name: value})
 
 
 def global_ranks(df: DataFrame, by: str, descending: bool = True, rank_col: str = "rank",
@@ -101,8 +111,7 @@ def global_ranks(df: DataFrame, by: str, descending: bool = True, rank_col: str
     """
     order = [F.col(by).desc()] if descending else [F.col(by).asc()]
     values = df.groupBy(by).agg(F.count(F.lit(1)).alias("__m"))
-    values = global_row_number(values, order, "__dense")
-    values = global_cumulative_sum(values, order, "__m", "__upto")
+    values = global_running_sums(values, order, {"__dense": F.lit(1), "__upto": "__m"})
     values = values.select(by, (F.col("__upto") - F.col("__m") + 1).cast("int").alias(rank_col),
                            F.col("__dense").cast("int").alias(dense_col))
     return df.join(values, by, "left")
