@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.udfs import (TIER_BOUNDS, TIER_DEFAULT, register_value_tier_function, run_sql, value_tier,
+                                   value_tier_udf, value_tier_vectorized, with_value_tier_batches)
 from tessera.operators.ranking import sort_page, top_k_per_group
 from tessera.operators.skew import aggregate_null_split, join_hot_keys, key_skew
 from tessera.plans.orders import (GOLD_DAILY_REVENUE_CTE, SILVER_ORDERS_SQL, build_gold_daily_revenue,
@@ -77,12 +79,34 @@ HAVING sum(s.amount) > (SELECT avg(amount) FROM s)
 """)
 
 
-def order_value_tiers(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per region and first-match value tier (High above 10000, Medium above 1000, else Low)."""
-    amount = F.col("amount")
-    tier = F.when(amount > 10000, "High").when(amount > 1000, "Medium").otherwise("Low")
-    return (load_silver(spark, root).groupBy("region", tier.alias("tier"))
-            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("revenue")))
+# Ways to compute the value tier; all give the same rows, the built-in is the fast default.
+TIER_METHODS = ("builtin", "python_udf", "pandas_udf", "sql_function", "sql", "batches")
+
+
+def order_value_tiers(spark: SparkSession, root: str, method: str = "builtin") -> DataFrame:
+    """Orders per region and first-match value tier (High above 10000, Medium above 1000, else Low).
+
+    ``method`` picks how the tier is computed (see ``TIER_METHODS``); the UDF forms are there to show, and
+    test, that each equals the built-in expression.
+    """
+    silver = load_silver(spark, root).select("region", "amount")
+    if method == "sql":
+        cases = " ".join(f"WHEN amount > :bound_{i} THEN '{name}'" for i, (_, name) in enumerate(TIER_BOUNDS))
+        return run_sql(spark, f"""
+            SELECT region, CASE {cases} ELSE :default END AS tier,
+                   count(*) AS order_count, sum(amount) AS revenue
+            FROM {{silver}} GROUP BY ALL""", {"silver": silver},
+                       {**{f"bound_{i}": b for i, (b, _) in enumerate(TIER_BOUNDS)}, "default": TIER_DEFAULT})
+    if method == "batches":
+        tiered = with_value_tier_batches(silver)
+    else:
+        forms = {"builtin": value_tier, "python_udf": value_tier_udf, "pandas_udf": value_tier_vectorized,
+                 "sql_function": lambda c: F.call_function(register_value_tier_function(spark), c)}
+        if method not in forms:
+            raise ValueError(f"unknown tier method {method!r}; expected one of {TIER_METHODS}")
+        tiered = silver.withColumn("tier", forms[method](F.col("amount")))
+    return tiered.groupBy("region", "tier").agg(F.count(F.lit(1)).alias("order_count"),
+                                                F.sum("amount").alias("revenue"))
 
 
 ORDER_VALUE_TIERS_SQL = _with_prefix("""

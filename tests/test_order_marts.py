@@ -1,6 +1,9 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions import udfs
 from tessera.plans import order_marts as m
 from tessera.plans.orders import load_silver
 from tests.oracle import assert_matches_sql
@@ -39,6 +42,34 @@ def test_matches_sql(spark, root, fn, sql):
     assert_matches_sql(fn(spark, root), sql, root)
 
 
+@pytest.mark.parametrize("method", [m for m in m.TIER_METHODS if m != "builtin"])
+def test_value_tier_forms_match_sql(spark, root, method):
+    assert_matches_sql(m.order_value_tiers(spark, root, method), m.ORDER_VALUE_TIERS_SQL, root)
+
+
+def test_value_tier_forms_on_odd_amounts(spark):
+    # Made-up amounts on and around the tier bounds, plus a null and a negative.
+    amounts = [None, "0.00", "999.99", "1000.00", "1000.01", "10000.00", "10000.01", "-5.00", "123456789.99"]
+    expected = ["Low", "Low", "Low", "Low", "Medium", "Medium", "High", "Low", "High"]
+    df = spark.createDataFrame([(i, None if a is None else Decimal(a)) for i, a in enumerate(amounts)],
+                               "id INT, amount DECIMAL(12,2)")
+    name = udfs.register_value_tier_function(spark)
+    got = df.select("id", udfs.value_tier(F.col("amount")).alias("b"), udfs.value_tier_udf("amount").alias("u"),
+                    udfs.value_tier_vectorized("amount").alias("v"),
+                    F.call_function(name, F.col("amount")).alias("s"))
+    batches = {r["id"]: r["tier"] for r in udfs.with_value_tier_batches(df).collect()}
+    rows = got.collect()
+    assert len(rows) == len(amounts)
+    for r in rows:
+        assert r["b"] == r["u"] == r["v"] == r["s"] == batches[r["id"]] == expected[r["id"]]
+
+
+def test_run_sql_binds_values_not_text(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b'; DROP")], "id INT, name STRING")
+    out = udfs.run_sql(spark, "SELECT id FROM {t} WHERE name = :name", {"t": df}, {"name": "b'; DROP"})
+    assert [r["id"] for r in out.collect()] == [2]
+
+
 def test_approx_buyers_close_to_exact(spark, root):
     approx = m.daily_unique_buyers_approx(spark, root)
     done = load_silver(spark, root).filter((F.col("status") == "completed") & F.col("order_date").isNotNull())
