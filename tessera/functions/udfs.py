@@ -10,10 +10,7 @@ what its built-in twin gives, which the value tier below demonstrates in every f
 - a batch transform through ``mapInPandas`` (bounded memory: one Arrow batch at a time per task).
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterator, Mapping
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -34,7 +31,8 @@ def value_tier(amount: Column) -> Column:
     return expr.otherwise(TIER_DEFAULT)
 
 
-def _tier_of(amount: Decimal | float | None) -> str:
+def _tier_of(amount):
+    """Value tier of one amount (a Decimal, a float or None)."""
     if amount is not None:
         for bound, name in TIER_BOUNDS:
             if amount > bound:

@@ -12,14 +12,16 @@ import datetime as dt
 import json
 import math
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.udfs import run_sql
 from tessera.functions.parsing import clean_lower, clean_upper, digits_id, parse_timestamp, plain_decimal
 from tessera.plans.order_items import parse_payload
-from tessera.plans.orders import SILVER_ORDERS_SQL, silver_orders, silver_orders_full
+from tessera.plans.orders import SILVER_ORDERS_SQL, load_silver, silver_orders, silver_orders_full
 from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 
@@ -284,6 +286,52 @@ def orders_copy_tolerant(spark: SparkSession, root: str) -> DataFrame:
     return copied.select(*typed_cols, "fits", "bad_columns")
 
 
+# ---------------------------------------------------------------- tables declared in SQL
+
+# Orders above this amount make up the big-orders view.
+BIG_ORDER_VIEW_AMOUNT = 50_000
+
+
+def declare_order_tables(spark: SparkSession, silver: DataFrame, base: str) -> dict[str, str]:
+    """Declare silver orders as catalog tables in SQL, each stored as Parquet below ``base``.
+
+    Creates the orders table with an explicit column list and fills it with ``INSERT ... SELECT``, builds a
+    daily completed-revenue table with ``CREATE TABLE ... AS SELECT``, and a temporary view of big orders.
+    Returns the names, which carry a fresh suffix so that concurrent runs never share a table.
+    """
+    tag = uuid.uuid4().hex
+    names = {"orders": f"orders_{tag}", "daily": f"daily_revenue_{tag}", "big_orders": f"big_orders_{tag}"}
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in silver.schema.fields)
+    spark.sql(f"CREATE TABLE {names['orders']} ({columns}) USING parquet LOCATION '{base}/orders'")
+    run_sql(spark, f"INSERT INTO {names['orders']} SELECT * FROM {{silver}}", {"silver": silver})
+    spark.sql(f"""CREATE TABLE {names['daily']} USING parquet LOCATION '{base}/daily_revenue' AS
+                  SELECT order_date, region, sum(amount) AS total_revenue, count(*) AS total_orders
+                  FROM {names['orders']} WHERE status = 'completed' GROUP BY order_date, region""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {names['big_orders']} AS
+                  SELECT * FROM {names['orders']} WHERE amount > {BIG_ORDER_VIEW_AMOUNT}""")
+    return names
+
+
+def orders_table_ddl(spark: SparkSession, root: str, channel_default: str = "web") -> DataFrame:
+    """The silver orders table after a column is added in SQL with a default that older rows also read.
+
+    Declares the tables (see ``declare_order_tables``), runs ``ALTER TABLE ... ADD COLUMNS`` with a ``DEFAULT``,
+    drops the summary table and the view again (their catalog entries only; the files stay in the run's own
+    folder), and returns the orders table as the catalog now describes it.
+    """
+    names = declare_order_tables(spark, load_silver(spark, root), work_path(spark, "orders_table_ddl"))
+    spark.sql(f"ALTER TABLE {names['orders']} ADD COLUMNS (channel STRING DEFAULT :channel)",
+              args={"channel": channel_default})
+    spark.sql(f"DROP TABLE {names['daily']}")
+    spark.sql(f"DROP VIEW {names['big_orders']}")
+    return spark.table(names["orders"])
+
+
+ORDERS_TABLE_DDL_SQL = f"""WITH {SILVER_ORDERS_SQL}
+SELECT *, 'web' AS channel FROM silver
+"""
+
+
 _TYPED_SQL = r"""
 SELECT
   CASE WHEN regexp_full_match(trim(order_id), '[0-9]+') THEN try_cast(trim(order_id) AS BIGINT) END AS t_order_id,

@@ -9,6 +9,7 @@ from tessera.session import work_path
 from tests.oracle import assert_matches_sql, spark_rows
 
 CASES = [
+    (o.orders_table_ddl, o.ORDERS_TABLE_DDL_SQL),
     (o.orders_merge_upsert, o.ORDERS_MERGE_UPSERT_SQL),
     (o.orders_merge_sync, o.ORDERS_MERGE_SYNC_SQL),
     (o.orders_backfill_range, o.ORDERS_BACKFILL_RANGE_SQL),
@@ -73,3 +74,15 @@ def test_layout_stats_cover_all_rows(spark, data_root):
     root = data_root("sf0.01")
     files = o.file_layout_stats(spark, root, rows_per_file=500).collect()
     assert sum(f.rows for f in files) == load_silver(spark, root).count() and len(files) > 1
+
+
+def test_declared_tables_and_view(spark, data_root):
+    silver = load_silver(spark, data_root("odd"))
+    names = o.declare_order_tables(spark, silver, work_path(spark, "declared_tables_test"))
+    assert spark.table(names["orders"]).exceptAll(silver).count() == 0
+    assert spark.table(names["orders"]).count() == silver.count()
+    expected = (silver.filter(F.col("status") == "completed").groupBy("order_date", "region")
+                .agg(F.sum("amount").alias("total_revenue"), F.count(F.lit(1)).alias("total_orders")))
+    daily = spark.table(names["daily"])
+    assert daily.count() == expected.count() and daily.exceptAll(expected).count() == 0
+    assert spark.table(names["big_orders"]).count() == silver.filter(F.col("amount") > 50_000).count()
