@@ -78,7 +78,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _runs(inside: np.ndarray, starts: np.ndarray) -> Spans:
+def runs(inside: np.ndarray, starts: np.ndarray) -> Spans:
     """Maximal runs of bytes marked ``inside`` that don't cross the end of a document."""
     if not inside.size:
         return Spans(*[np.zeros(0, np.int64)] * 3)
@@ -96,12 +96,12 @@ def _runs(inside: np.ndarray, starts: np.ndarray) -> Spans:
 
 def words(texts: Texts) -> Spans:
     """Words: maximal runs of bytes other than the separators."""
-    return _runs(~SPACE[texts.data], texts.starts)
+    return runs(~SPACE[texts.data], texts.starts)
 
 
 def lines(texts: Texts) -> Spans:
     """Lines between line feeds that aren't empty."""
-    return _runs(texts.data != 10, texts.starts)
+    return runs(texts.data != 10, texts.starts)
 
 
 def hash_spans(data: np.ndarray, spans: Spans) -> np.ndarray:
