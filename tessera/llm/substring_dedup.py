@@ -81,19 +81,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
             windows, first, seeds = seeded_windows(texts, words, window, seed_words)
             of = words.doc[first]
             shared = _members(seeds, of, batch["seeds"])
-            begins = np.searchsorted(words.doc, of[shared])
-            yield pa.record_batch({"window": windows[shared].view(np.int64), "doc_id": batch["doc_id"].take(pa.array(of[shared])),
-                                   "at": (first[shared] - begins).astype(np.int32)})
+            windows, of = tx.distinct_in_doc(windows[shared], of[shared])
+            yield pa.record_batch({"window": windows.view(np.int64), "doc_id": batch["doc_id"].take(pa.array(of))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, n = tx.read_texts(batch["text"]), batch.num_rows
-            words, lists = tx.words(texts), batch["repeats"]
-            own = np.repeat(np.arange(n), lists.value_lengths().fill_null(0).to_numpy())
-            begins = np.searchsorted(words.doc, own) + lists.flatten().to_numpy()
+            words = tx.words(texts)
+            windows, first = tx.ngrams(tx.hash_spans(texts.data, words), words.doc, window)
+            begins = first[_members(windows, words.doc[first], batch["repeats"])]
             change = np.zeros(words.doc.size + 1, np.int64)
-            np.add.at(change, begins, 1)
-            np.add.at(change, begins + window, -1)
+            change[begins] += 1
+            change[begins + window] -= 1
             removed = np.cumsum(change[:-1]) > 0
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": tx.count_per_doc(words.doc, n),
                                    "n_removed": tx.count_per_doc(words.doc[removed], n), "kept": keep_words(texts, words, ~removed, n)})
@@ -104,8 +103,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     later = with_first(seeds, "seed", "doc_id")
     shared = later.select("doc_id", "seed").union(later.select("first", "seed")).groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
     # Both joins need the texts dealt by doc_id; Spark deals them once.
-    windows = rows.join(shared, "doc_id", "left").mapInArrow(find_windows, "window long, doc_id long, at int")
-    repeats = with_first(windows, "window", "doc_id").groupBy("doc_id").agg(F.collect_set("at").alias("repeats"))
+    windows = rows.join(shared, "doc_id", "left").mapInArrow(find_windows, "window long, doc_id long")
+    repeats = with_first(windows, "window", "doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("repeats"))
     return rows.join(repeats, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
