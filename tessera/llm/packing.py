@@ -77,7 +77,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, w
     """Encode each text, append ``end_id`` and cut it into full sequences and a rest.
 
     A null or empty text is the end id alone. Returns doc_id, start, length, ids_crc32, doc_tokens and, if asked for,
-    ids (little-endian unsigned 32-bit).
+    ids (little-endian, of 16 bits if the vocabulary allows it, else 32).
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = encoder(tokenizer)
@@ -86,8 +86,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, w
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = np.append(encode_text.encode(text or ""), end_id).astype("<u4")
                 for at in range(0, ids.size, capacity):
-                    piece = ids[at:at + capacity].tobytes()
-                    rows.append((doc, at, len(piece) // 4, zlib.crc32(piece), ids.size) + (piece,) * with_ids)
+                    piece = ids[at:at + capacity]
+                    rows.append((doc, at, piece.size, zlib.crc32(piece.tobytes()), ids.size)
+                                + (piece.astype(encode_text.dtype).tobytes(),) * with_ids)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered in a worker, about 200 bytes each; beyond that it starts afresh.
-WORDS_KEPT = 600_000
+#: Words remembered in a worker, about 200 bytes each; the half that came last, and those of the other half still in use.
+WORDS_KEPT = 1_000_000
 
 # A word with the blank before it, or white space up to the last character before a word.
 _WORD = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -48,19 +49,31 @@ class Encoder(dict):
                         and not split["add_prefix_space"] and not parts["normalizer"]
                         and parts["model"]["type"] == "BPE" and not parts["model"].get("ignore_merges"))
         self.signs = _byte_signs()
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if _FIRST_256.fullmatch(word):
-            one = self.tokenizer.model.tokenize
-            ids = [t.id for piece in _PIECE.findall(word)
-                   for t in one(piece.encode().decode("latin-1").translate(self.signs))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) >= WORDS_KEPT:
+        found = self.older.get(word) or self._look_at(word)
+        if len(self) >= WORDS_KEPT // 2:
+            self.older = dict(self)
             self.clear()
-        self[word] = found = np.array(ids, self.dtype).tobytes()
+        self[word] = found
         return found
 
+    def _look_at(self, word: str) -> bytes:
+        if not _FIRST_256.fullmatch(word):
+            return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        pieces = _PIECE.findall(word)
+        if len(pieces) > 1:
+            return b"".join([self[p] for p in pieces])
+        if word.isascii() and word.isprintable():
+            signs = word.replace(" ", self.signs[32])  # the others stand for themselves
+        else:
+            signs = word.encode().decode("latin-1").translate(self.signs)
+        return self._packed([t.id for t in self.tokenizer.model.tokenize(signs)])
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
+
     def encode(self, text: str) -> np.ndarray:
         if self.by_word and not _ODD.search(text):
             return np.frombuffer(b"".join(map(self.__getitem__, _WORD.findall(text))), self.dtype)
