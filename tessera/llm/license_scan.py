@@ -8,10 +8,13 @@ in the rule's order, with anything in between. Wording that differs from the kno
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text import slices
 from tessera.sources.tables import read_table
 
 #: Known sentences by identifier, as licences and their usual notices word them.
@@ -54,7 +57,7 @@ RULES = [
 #: Every known sentence holds one of these; sentences without one aren't looked up.
 CUES = ("licens", "permission", "copyright notice", "free software", "redistribut", "warranty", "public domain", "unencumbered", "contributors")
 
-_SENTENCE_END = r"(?<=[.:;!?])\s+"
+_SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+")
 
 
 def normal(sentence: str) -> str:
@@ -62,29 +65,46 @@ def normal(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def _pieces(text: Column) -> Column:
-    """Candidate sentences in order: text up to a sentence end, split at any of its ends, and single lines of it.
+_KNOWN = {normal(wording): name for name, wordings in SENTENCES.items() for wording in wordings}
 
-    Known sentences that hold such an end themselves ("v. 2.0", "software; you can") are covered by joining neighbours.
+
+def sentences_in(text: str) -> list[str]:
+    """Identifiers of the known sentences in a text, in order.
+
+    A known sentence may run over several lines, be a line of its own amid others, or hold a sentence end itself
+    ("free software; you can", "v. 2.0"), so up to three neighbouring parts are tried together.
     """
-    parts = F.split(text, _SENTENCE_END)
-    joined = F.transform(parts, lambda s, i: F.array(
-        s, F.concat_ws(" ", s, F.try_element_at(parts, i + 2)),
-        F.concat_ws(" ", s, F.try_element_at(parts, i + 2), F.try_element_at(parts, i + 3))))
-    return F.flatten(F.transform(joined, lambda x: F.array_distinct(F.concat(x, F.split(x[0], r"\n")))))
+    low = text.lower()
+    if not any(cue in low for cue in CUES):
+        return []
+    parts, found, at = _SENTENCE_END.split(text), [], 0
+    while at < len(parts):
+        joined = next((n for n in (3, 2, 1) if normal(" ".join(parts[at:at + n])) in _KNOWN), 0)
+        lines = [" ".join(parts[at:at + joined])] if joined else parts[at].split("\n")
+        found += [_KNOWN[line] for line in map(normal, lines) if line in _KNOWN]
+        at += joined or 1
+    return found
+
+
+def licenses_of(sentences: list[str]) -> list[str]:
+    """Names of the licences with a rule whose sentences occur in its order."""
+    def follows(rule: list[str]) -> bool:
+        rest = iter(sentences)
+        return all(s in rest for s in rule)
+
+    return sorted({name for name, rule in RULES if follows(rule)}) if sentences else []
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """doc_id, licenses (sorted names) and sentences (identifiers in order) of every row; empty arrays for none or null."""
-    known = F.create_map(*[F.lit(x) for name, wordings in SENTENCES.items() for w in wordings for x in (normal(w), name)])
-    cue = "(?i)" + "|".join(CUES)
-    candidates = F.filter(_pieces(F.col("text")), lambda s: s.rlike(cue))
-    names = F.transform(candidates, lambda s: F.try_element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))))
-    found = F.when(F.col("text").rlike(cue), F.array_compact(names))
-    listed = docs.select("doc_id", F.coalesce(found, F.array().cast("array<string>")).alias("sentences"))
-    order = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
-    hits = [F.when(order.rlike(".*".join(rf"\|{s}(?=\|)" for s in rule)), F.lit(name)) for name, rule in RULES]
-    return listed.select("doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))).alias("licenses"), "sentences")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.list_(pa.string())
+        for batch in slices(batches):
+            found = [sentences_in(text or "") for text in batch["text"].to_pylist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "licenses": pa.array(map(licenses_of, found), names), "sentences": pa.array(found, names)})
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        find, "doc_id long, licenses array<string>, sentences array<string>")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
