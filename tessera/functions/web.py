@@ -32,8 +32,9 @@ def country_code(c: str | Column) -> Column:
 
 
 def log_timestamp(line: str | Column) -> Column:
+    """Time at the start of a log line; NULL for none and for an impossible date."""
     text = F.regexp_extract(_col(line), LOG_TS_PATTERN, 1)
-    return F.when(text != "", F.to_timestamp(text, LOG_TS_FORMAT))
+    return F.when(text != "", F.try_to_timestamp(text, F.lit(LOG_TS_FORMAT)))
 
 
 def log_level(line: str | Column) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rnk", dense: bool = False) -> DataFrame:
@@ -58,16 +60,24 @@ def ntile_buckets(df: DataFrame, order: Sequence[Column], n: int, name: str = "b
     return numbered.withColumn(name, bucket.cast("int")).drop("__rn")
 
 
+def _range_partitions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows range-partitioned on the order, stored once with their partition number ``__pid``.
+
+    Range bounds come from a sample, so planning the partitioning twice can deal rows differently. Numbers and
+    partition sizes must come from the same stored copy, or rows are lost and numbers repeat.
+    """
+    return cut_lineage(df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()))
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """1-based row number over a total order, computed without a single-partition window.
 
     Rows are range-partitioned on the order and sorted within partitions; each partition's offset is
     the sum of the counts of the partitions before it (a tiny table, one row per partition).
     """
-    parts = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    local = parts.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
-    sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    parts = _range_partitions(df, order)
+    local = parts.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    sizes = parts.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__off"))
     return (local.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__local") + F.col("__off")).cast("long"))
@@ -82,12 +92,11 @@ def global_running_sums(df: DataFrame, order: Sequence[Column], sums: dict[str,
     """
     names = list(sums)
     vals = {n: (F.col(v) if isinstance(v, str) else v) for n, v in sums.items()}
-    parts = (df.withColumns({f"__v_{n}": vals[n] for n in names})
-             .repartitionByRange(*order).sortWithinPartitions(*order))
+    parts = _range_partitions(df.withColumns({f"__v_{n}": vals[n] for n in names}), order)
     w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = parts.withColumn("__pid", F.spark_partition_id()).withColumns(
+    local = parts.withColumns(
         {f"__l_{n}": F.sum(f"__v_{n}").over(w) for n in names})
-    sizes = local.groupBy("__pid").agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in names])
+    sizes = parts.groupBy("__pid").agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in names])
     before = Window.orderBy("__pid")
     offsets = sizes.select("__pid", *[(F.sum(f"__t_{n}").over(before) - F.col(f"__t_{n}")).alias(f"__o_{n}")
                                       for n in names])

@@ -128,22 +128,3 @@ def history_from_changes(changes: DataFrame, key: str, order: Sequence[str], ima
         F.when(F.col("n_exists"), F.col("n_" + time_col)).alias("valid_to"))
     versions = versions.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     return versions.withColumn("is_current", F.col("valid_to").isNull())
-
-
-def assign_surrogate_keys(rows: DataFrame, natural: str, existing: DataFrame | None = None,
-                          sk: str = "surrogate_key") -> DataFrame:
-    """Stable surrogate keys: keys already in ``existing`` (``natural, sk``) are kept; new natural keys get
-    the next positive numbers after the largest existing key, in natural-key order."""
-    if existing is None:
-        start = 0
-        known = None
-    else:
-        start = existing.select(F.coalesce(F.max(sk), F.lit(0))).scalar()
-        known = existing.select(natural, sk)
-    distinct_new = rows.select(natural).distinct()
-    if known is not None:
-        distinct_new = distinct_new.join(known.select(natural), natural, "left_anti")
-    numbered = global_row_number(distinct_new, [F.col(natural)], "__n").select(
-        natural, (F.col("__n") + F.lit(start)).alias(sk))
-    keymap = numbered if known is None else known.unionByName(numbered)
-    return rows.join(keymap, natural, "left")

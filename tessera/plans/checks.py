@@ -150,7 +150,7 @@ def null_profile(spark: SparkSession, root: str, max_pct: float = 5.0) -> DataFr
             for i, c in enumerate(df.columns)])).alias("r"))
         prof = rows.select(F.lit(table).alias("table_name"), "r.column_name", F.col("__total").alias("total"),
                            "r.null_count",
-                           F.round(F.lit(100.0) * F.col("r.null_count") / F.col("__total"), 2).alias("null_pct"))
+                           F.round(F.try_divide(F.lit(100.0) * F.col("r.null_count"), F.col("__total")), 2).alias("null_pct"))
         out = prof if out is None else out.unionByName(prof)
     return out.withColumn("status", F.when(F.col("null_pct") > max_pct, "FAIL").otherwise("PASS"))
 
@@ -344,7 +344,7 @@ def flow_quality_metrics(spark: SparkSession, root: str, alert_pct: float = 5.0)
     drop_rate = F.when(F.col("passed_rows") != 0,
                        F.round(F.lit(100.0) * F.col("dropped_rows") / F.col("passed_rows"), 2))
     return flows.select("flow_name", "input_rows", "dropped_rows", "passed_rows", drop_rate.alias("drop_rate_pct"),
-                        F.round(F.lit(100.0) * F.col("passed_rows") / F.col("input_rows"), 2).alias("survival_pct"),
+                        F.round(F.try_divide(F.lit(100.0) * F.col("passed_rows"), F.col("input_rows")), 2).alias("survival_pct"),
                         (drop_rate > alert_pct).alias("alert"))
 
 

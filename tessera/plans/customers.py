@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.ranking import global_row_number
-from tessera.operators.scd import (assign_surrogate_keys, change_set, displaced_rows, history_from_changes,
+from tessera.operators.scd import (change_set, displaced_rows, history_from_changes,
                                    insert_new, type2_merge, upsert)
 from tessera.session import work_path
 from tessera.sources.tables import read_table, write_table
@@ -205,17 +205,19 @@ def customer_hub_satellite(spark: SparkSession, root: str, load_date: str = AS_O
     return sat
 
 
-def build_product_dimension(products: DataFrame, existing_keys: DataFrame | None = None) -> DataFrame:
-    """Products with stable surrogate keys; ``existing_keys`` (product_id, product_key) are kept as they are."""
-    rows = products.select(
-        "product_id", "sku", "product_name", F.initcap(F.trim("category")).alias("category"), "brand",
-        "unit_cost", "list_price", "is_active")
-    keyed = assign_surrogate_keys(rows, "product_id", existing_keys, sk="product_key")
-    return keyed.select(F.col("product_key").cast("long").alias("product_key"), *rows.columns)
+def build_product_dimension(products: DataFrame) -> DataFrame:
+    """Products with surrogate keys that follow from the product id alone, so no load ever changes them.
+
+    Keys are positive for any id, which leaves -1 to the unknown member.
+    """
+    key = F.when(F.col("product_id") > 0, 2 * F.col("product_id")).otherwise(1 - 2 * F.col("product_id"))
+    return products.select(
+        key.cast("long").alias("product_key"), "product_id", "sku", "product_name",
+        F.initcap(F.trim("category")).alias("category"), "brand", "unit_cost", "list_price", "is_active")
 
 
 def surrogate_keys_products(spark: SparkSession, root: str) -> DataFrame:
-    """Product dimension with surrogate keys 1..n in product-id order on a first load."""
+    """Product dimension with stable surrogate keys."""
     return build_product_dimension(read_table(spark, root, "products"))
 
 
@@ -394,7 +396,7 @@ FROM customers
 """
 
 SURROGATE_KEYS_PRODUCTS_SQL = """
-SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, sku, product_name,
+SELECT CASE WHEN product_id > 0 THEN 2 * product_id ELSE 1 - 2 * product_id END AS product_key, product_id, sku, product_name,
        array_to_string(list_transform(string_split(lower(trim(category)), ' '),
                                       lambda x: upper(x[1]) || x[2:]), ' ') AS category,
        brand, unit_cost, list_price, is_active

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.parsing import initcap_trimmed
 from tessera.operators.ranking import global_row_number, top_k_per_group
@@ -17,12 +18,12 @@ from tessera.sources.tables import read_table
 PAYLOAD_SCHEMA = ("struct<customer_email:string,"
                   "items:array<struct<product_id:bigint,quantity:int,unit_price:decimal(12,2)>>,"
                   "discount_pct:double,channel:string,"
-                  "shipping:struct<address:struct<city:string>,express:boolean>,"
-                  "_corrupt_record:string>")
+                  "shipping:struct<address:struct<city:string>,express:string>>")
 # The same payload with every leaf kept as its JSON text, for type validation.
 PAYLOAD_TEXT_SCHEMA = ("struct<customer_email:string,"
                        "items:array<struct<product_id:string,quantity:string,unit_price:string>>,"
-                       "discount_pct:string,_corrupt_record:string>")
+                       "discount_pct:string>")
+_TOP_SCHEMA = "customer_email string, items string, discount_pct string, channel string, shipping string, _corrupt_record string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
 
 # An e-mail address: one '@', no blanks, and a dotted domain.
@@ -31,9 +32,23 @@ MAX_EMAIL_LENGTH = 254
 
 
 def parse_payload(payload: Column, schema: str = PAYLOAD_SCHEMA) -> Column:
-    """Parsed payload struct, or NULL when the text is not a complete JSON object."""
-    parsed = F.from_json(payload, schema, _JSON_OPTIONS)
-    return F.when(parsed.isNotNull() & parsed["_corrupt_record"].isNull(), parsed)
+    """Parsed payload struct, or NULL when the text is not a complete JSON object.
+
+    A field of the wrong type becomes NULL alone: values are read as text first and then cast one by one.
+    """
+    top = F.from_json(payload, _TOP_SCHEMA, _JSON_OPTIONS)
+    items = F.from_json(top["items"], "array<struct<product_id:string,quantity:string,unit_price:string>>")
+    kinds = {f.name: f.dataType for f in T.DataType.fromDDL(schema)}
+    fields = {f.name: f.dataType for f in kinds["items"].elementType}
+    values = {
+        "customer_email": top["customer_email"],
+        "items": F.when(top["items"].startswith("["), F.transform(items, lambda it: F.struct(
+            *[it[n].try_cast(t).alias(n) for n, t in fields.items()]))),
+        "discount_pct": top["discount_pct"].try_cast(kinds["discount_pct"]),
+        "channel": top["channel"],
+        "shipping": F.from_json(top["shipping"], "struct<address:struct<city:string>,express:string>"),
+    }
+    return F.when(top.isNotNull() & top["_corrupt_record"].isNull(), F.struct(*[values[n].alias(n) for n in kinds]))
 
 
 def silver_with_payload(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tessera.functions.parsing import clean_lower, clean_upper, digits_id, parse
 from tessera.plans.order_items import parse_payload
 from tessera.plans.orders import SILVER_ORDERS_SQL, load_silver, silver_orders, silver_orders_full
 from tessera.session import cut_lineage, work_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_if_present, read_table
 
 SPLIT_AT = dt.datetime(2024, 6, 1)
 ORDER_KEY = "order_id"
@@ -222,10 +222,8 @@ def file_layout_stats(spark: SparkSession, root: str, rows_per_file: int = 2_000
 
 def read_mark(spark: SparkSession, mark_path: str, default: dt.datetime) -> dt.datetime:
     """The stored high-water mark, or ``default`` when none was stored yet."""
-    try:
-        text = spark.read.text(mark_path).first()
-    except Exception:  # no mark written yet
-        return default
+    stored = read_if_present(spark, mark_path, "text")
+    text = stored.first() if stored is not None else None
     return dt.datetime.fromisoformat(json.loads(text[0])["mark"]) if text else default
 
 

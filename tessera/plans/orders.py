@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import clean_lower, clean_upper, digits_id, parse_timestamp, plain_decimal
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.quality import DROP, FAIL, WARN, Rule, RuleViolation, rule_report, split_quarantine
-from tessera.sources.tables import read_table
+from tessera.session import work_path
+from tessera.sources.tables import read_table, write_table
 
 # The five sales regions an order may belong to.
 REGIONS = ("NORTH", "SOUTH", "EAST", "WEST", "CENTRAL")
@@ -71,7 +72,9 @@ def silver_orders_full(raw: DataFrame) -> DataFrame:
 
 
 def silver_orders(raw: DataFrame) -> DataFrame:
-    return silver_orders_full(raw).select(*SILVER_COLUMNS)
+    """Silver orders without the payload, which is therefore never read or shuffled."""
+    good, _ = split_quarantine(typed_orders(raw).drop("raw_order_id", "payload"), drop_rules())
+    return latest_per_key(good, ["order_id"], ["_ingested_at", "_source_file"]).select(*SILVER_COLUMNS)
 
 
 def load_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +82,9 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_silver_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, validated, deduplicated silver orders."""
-    return load_silver(spark, root)
+    """Typed, validated, deduplicated silver orders, written with the quarantine and the rule counts."""
+    paths = write_silver_orders(spark, root, work_path(spark, "orders_silver_clean"))
+    return spark.read.parquet(paths["silver_orders"])
 
 
 def build_gold_daily_revenue(silver: DataFrame) -> DataFrame:
@@ -97,8 +101,11 @@ def build_gold_daily_revenue(silver: DataFrame) -> DataFrame:
 
 
 def gold_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: completed order revenue per day and region from silver orders."""
-    return build_gold_daily_revenue(load_silver(spark, root))
+    """Flagship: completed order revenue per day and region from silver orders, written by report month."""
+    path = work_path(spark, "gold_daily_revenue")
+    gold = build_gold_daily_revenue(load_silver(spark, root))
+    publish_gold_daily_revenue(gold, path)
+    return spark.read.parquet(path).select(*gold.columns)
 
 
 def order_expectations_report(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +115,7 @@ def order_expectations_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Dead-letter rows: raw order columns plus the drop rules each row broke."""
+    """Write the good rows and the dead letters; return the latter: raw order columns and the broken rules."""
     raw = read_table(spark, root, "raw_orders")
     typed = raw.select(
         "*",
@@ -121,9 +128,11 @@ def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
         Rule("positive_amount", F.col("t_amount") > 0),
         Rule("valid_region", F.col("t_region").isin(*REGIONS)),
     ]
-    _, bad = split_quarantine(typed, rules)
-    return bad.select("order_id", "customer_id", "amount", "region", "status", "order_timestamp",
-                      "_ingested_at", "broken_rules")
+    good, bad = split_quarantine(typed, rules)
+    columns = ["order_id", "customer_id", "amount", "region", "status", "order_timestamp", "_ingested_at"]
+    out = work_path(spark, "order_quarantine")
+    write_table(good.select(*raw.columns), f"{out}/good")
+    return write_table(bad.select(*columns, "broken_rules"), f"{out}/dead_letters")
 
 
 def write_silver_orders(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:

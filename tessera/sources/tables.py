@@ -6,6 +6,7 @@ jobs' filters and column selections into it, so a job that needs two columns rea
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,6 +79,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str, fmt: str = "parquet",
+                    schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet. Any other failure is raised."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a fresh scan of what was written.
 

@@ -21,7 +21,7 @@ from tessera.plans.customers import IMAGE, ORDER, build_changes
 from tessera.plans.orders import SILVER_ORDERS_SQL, typed_orders
 from tessera.plans.sensors import SENSOR_MINUTE_ROLLUP_SQL, sensor_minute_rollup
 from tessera.session import work_path
-from tessera.sources.tables import SCHEMAS, read_table, table_path
+from tessera.sources.tables import SCHEMAS, read_if_present, read_table, table_path
 
 BIG_ORDER_AMOUNT = 50_000
 
@@ -99,6 +99,9 @@ def big_orders(rows: DataFrame) -> DataFrame:
                         F.col("f._ingested_at").alias("alert_time"))
 
 
+ALERT_SCHEMA = "order_id bigint, customer_id bigint, amount decimal(12,2), alert_time timestamp, batch_id bigint"
+
+
 def big_order_alerts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Alert on every order above 50,000 as it lands, each (order_id, amount) once across micro-batches.
 
@@ -110,16 +113,15 @@ def big_order_alerts(spark: SparkSession, root: str, files_per_batch: int | None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = big_orders(batch)
-        try:
-            seen = (spark.read.parquet(out).filter(F.col("batch_id") < batch_id).select("order_id", "amount"))
-            new = new.join(seen, ["order_id", "amount"], "left_anti")
-        except Exception:  # no earlier batch has written yet
-            pass
+        earlier = read_if_present(spark, out, schema=ALERT_SCHEMA)
+        if earlier is not None:
+            new = new.join(earlier.filter(F.col("batch_id") < batch_id), ["order_id", "amount"], "left_anti")
         (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
 
     for_each_batch(stream_table(spark, root, "raw_orders", files_per_batch), write, f"{base}/checkpoint")
-    return spark.read.parquet(out).drop("batch_id")
+    alerts = read_if_present(spark, out, schema=ALERT_SCHEMA)
+    return (spark.createDataFrame([], ALERT_SCHEMA) if alerts is None else alerts).drop("batch_id")
 
 
 BIG_ORDER_ALERTS_SQL = f"""WITH {SILVER_ORDERS_SQL}
@@ -178,10 +180,10 @@ def apply_customer_changes(spark: SparkSession, source: DataFrame, base: str) ->
 
 def _latest_state_before(spark: SparkSession, base: str, batch_id: int | None) -> DataFrame | None:
     """The state written by the newest batch before ``batch_id`` (any batch when None)."""
-    try:
-        folders = spark.read.parquet(f"{base}/state").select("batch").distinct()
-    except Exception:  # no state written yet
+    state = read_if_present(spark, f"{base}/state")
+    if state is None:
         return None
+    folders = state.select("batch").distinct()
     if batch_id is not None:
         folders = folders.filter(F.col("batch") < batch_id)
     newest = folders.agg(F.max("batch")).first()[0]

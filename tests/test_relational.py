@@ -110,3 +110,10 @@ def test_bucketed_join_has_no_exchange(spark, root, capsys):
     expected = orders.join(customers, "customer_id", "left")
     assert out.count() == expected.count()
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+
+
+def test_deep_chain_and_cycle(spark):
+    chain = [(1, None)] + [(n, n - 1) for n in range(2, 101)] + [(201, 202), (202, 201)]
+    edges = spark.createDataFrame(chain, "id int, parent int")
+    got = {r.node: r.depth for r in rel.walk_hierarchy(spark, edges, "id", "parent").collect()}
+    assert got == {n: n for n in range(1, 101)}
