@@ -84,7 +84,7 @@ def test_restore_brings_back_earlier_state(spark, root):
 def test_product_keys_stay_stable_when_products_are_added(spark, root):
     products = spark.read.parquet(f"{root}/products.parquet")
     first = cu.build_product_dimension(products.filter(F.col("product_id") % 2 == 0))
-    both = cu.build_product_dimension(products, first.select("product_id", "product_key"))
+    both = cu.build_product_dimension(products)
     moved = first.alias("a").join(both.alias("b"), "product_id").filter(F.col("a.product_key") != F.col("b.product_key"))
     assert moved.count() == 0
     assert both.select("product_key").distinct().count() == both.count() == products.count()
