@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tessera.operators.merge import merge_on_keys
 from tessera.operators.ranking import global_cumulative_sum
+from tessera.operators.relational import join_asof
 from tessera.operators.skew import join_hot_keys
 from tessera.plans.orders import SILVER_ORDERS_SQL, build_gold_daily_revenue, load_silver
+from tessera.plans.sales_load import MERGED_ORDERS_SQL, merged_orders
 from tessera.session import cut_lineage, work_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, write_table
 
 LABEL_DATES = (dt.date(2024, 3, 1), dt.date(2024, 4, 1), dt.date(2024, 5, 1))
 FEATURE_DAYS, CHURN_DAYS = 90, 30
@@ -258,3 +260,44 @@ def revenue_regressor(spark: SparkSession, root: str, test_from: dt.date = dt.da
                  F.sqrt(F.avg((F.col("lag_7") - F.col("revenue")) ** 2)).alias("baseline_rmse"))
     return m.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value"))
                                         for c in ("rmse", "mae", "baseline_rmse")])).alias("m")).select("m.*")
+
+
+# ---------------------------------------------------------------- returns
+
+def weekly_customer_features(orders: DataFrame) -> DataFrame:
+    """Customer features at each Monday that follows a week with an order, from the 30 days before that Monday.
+
+    An order is counted at the Mondays that its 30 days reach, so no order is joined with others of its customer.
+    """
+    weeks = F.array(*[F.date_trunc("week", "order_timestamp") + F.expr(f"INTERVAL {7 * k} DAYS") for k in range(1, 6)])
+    counted = orders.select("customer_id", "order_timestamp", "amount", "status", F.explode(weeks).alias("feature_ts")).filter(
+        F.col("order_timestamp") >= F.col("feature_ts") - F.expr("INTERVAL 30 DAYS"))
+    recent = F.col("order_timestamp") >= F.col("feature_ts") - F.expr("INTERVAL 7 DAYS")
+    return counted.groupBy("customer_id", "feature_ts").agg(
+        F.count("*").alias("orders_30d"), F.avg("amount").cast("double").alias("avg_spend_30d"),
+        F.count_if(F.col("status") == "returned").alias("returns_30d"), F.count_if(recent).alias("recent")).filter("recent > 0").drop("recent")
+
+
+def return_risk_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Completed and returned orders with the newest weekly features that were known when they were placed."""
+    orders = write_table(merged_orders(spark, root).filter("customer_id is not null and order_timestamp is not null")
+                         .select("order_id", "customer_id", "order_timestamp", "amount", "status"), work_path(spark, "return_risk_orders"))
+    features = write_table(weekly_customer_features(orders), work_path(spark, "weekly_customer_features"))
+    rows = orders.filter(F.col("status").isin("completed", "returned")).select(
+        "order_id", "customer_id", "order_timestamp", (F.col("status") == "returned").alias("returned"))
+    known = features.withColumn("known_from", F.col("feature_ts"))
+    names = ["feature_ts", "orders_30d", "avg_spend_30d", "returns_30d"]
+    return join_asof(rows, known, ["customer_id"], "order_timestamp", "known_from", names).select(
+        "order_id", "customer_id", "order_timestamp", *names, "returned")
+
+
+RETURN_RISK_TRAINING_SET_SQL = f"""WITH {MERGED_ORDERS_SQL},
+o AS (SELECT order_id, customer_id, order_timestamp, amount, status FROM merged WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL),
+k AS (SELECT DISTINCT customer_id, date_trunc('week', order_timestamp) + INTERVAL 7 DAY AS feature_ts FROM o),
+f AS (SELECT k.customer_id, k.feature_ts, count(*) AS orders_30d, avg(amount)::DOUBLE AS avg_spend_30d,
+             count(*) FILTER (WHERE status = 'returned') AS returns_30d
+      FROM k JOIN o ON o.customer_id = k.customer_id AND order_timestamp < feature_ts AND order_timestamp >= feature_ts - INTERVAL 30 DAY
+      GROUP BY 1, 2)
+SELECT order_id, o.customer_id, order_timestamp, feature_ts, orders_30d, avg_spend_30d, returns_30d, status = 'returned' AS returned
+FROM o ASOF LEFT JOIN f ON o.customer_id = f.customer_id AND o.order_timestamp >= f.feature_ts WHERE status IN ('completed', 'returned')
+"""

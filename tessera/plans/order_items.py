@@ -86,9 +86,8 @@ def order_payload_totals(spark: SparkSession, root: str) -> DataFrame:
     """Item total less discount per order, computed inside each row's array, against the stated amount."""
     orders = silver_with_payload(spark, root).filter(F.col("p").isNotNull())
     items = F.coalesce(F.col("p.items"), F.array())
-    line = lambda it: F.coalesce(it["quantity"] * it["unit_price"], F.lit(0))
-    total = F.aggregate(items, F.lit(0).cast("decimal(22,2)"),
-                        lambda acc, it: (acc + line(it)).cast("decimal(22,2)"))
+    total = F.aggregate(items, F.lit(0).cast("decimal(22,2)"), lambda acc, it: (
+        acc + F.coalesce(it["quantity"] * it["unit_price"], F.lit(0))).cast("decimal(22,2)"))
     out = orders.select("order_id", F.size(items).cast("int").alias("n_items"), total.alias("items_total"),
                         F.col("p.discount_pct").alias("d"), F.col("amount").alias("stated_amount"))
     return out.select("order_id", "n_items", "items_total", _net(F.col("items_total"), F.col("d")).alias("net_total"),
@@ -102,9 +101,13 @@ def order_payload_validate(spark: SparkSession, root: str) -> DataFrame:
     t = raw.select(F.col("order_id"), "_ingested_at", p.alias("p"))
     email = F.trim(F.col("p.customer_email"))
     items = F.col("p.items")
-    qty_ok = lambda it: F.coalesce(it["quantity"].rlike(r"^-?[0-9]+$")
-                                   & (it["quantity"].try_cast("bigint") >= 1), F.lit(False))
-    price_ok = lambda it: F.coalesce(it["unit_price"].try_cast("double") >= 0, F.lit(False))
+
+    def qty_ok(it: Column) -> Column:
+        return F.coalesce(it["quantity"].rlike(r"^-?[0-9]+$") & (it["quantity"].try_cast("bigint") >= 1), F.lit(False))
+
+    def price_ok(it: Column) -> Column:
+        return F.coalesce(it["unit_price"].try_cast("double") >= 0, F.lit(False))
+
     disc = F.col("p.discount_pct").try_cast("double")
     checks = [
         ("email_format", F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False))),

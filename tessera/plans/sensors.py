@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.sequence import with_last_non_null
+from tessera.operators.sequence import with_last_non_null, with_session_start
 from tessera.operators.skew import join_hot_keys
 from tessera.operators.watermark import watermark_dedup, with_watermark_before
 from tessera.session import work_path
@@ -125,6 +125,32 @@ def sensor_overheat_alerts(spark: SparkSession, root: str) -> DataFrame:
     return overheat_alerts(minute_stats(unique_readings(spark, root)))
 
 
+def overheat_episodes(readings: DataFrame, limit: float = OVERHEAT_C) -> DataFrame:
+    """Longest runs of consecutive minutes with a valid temperature above ``limit``: sensor, start, end, peak and minutes.
+
+    A minute is hot if any reading in it is, so all other readings are left out first.
+    """
+    hot = (readings.filter(_valid_temperature() & (F.col("temperature") > limit))
+           .groupBy("sensor_id", F.date_trunc("minute", "event_time").alias("minute")).agg(F.max("temperature").alias("peak")))
+    runs = with_session_start(hot, ["sensor_id"], ["minute"], F.to_date("minute"), 60, "episode_start")
+    return runs.groupBy("sensor_id", "episode_start").agg(
+        (F.max("minute") + F.expr("INTERVAL 1 MINUTE")).alias("episode_end"), F.max("peak").alias("peak_temp"), F.count("*").alias("hot_minutes"))
+
+
+def sensor_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Overheat episodes of all sensors, also those too short for an alert."""
+    return overheat_episodes(read_table(spark, root, "sensor_readings"))
+
+
+SENSOR_ALERT_EPISODES_SQL = f"""
+WITH m AS (SELECT sensor_id, date_trunc('minute', event_time) AS t, max(temperature) AS peak FROM sensor_readings WHERE {_VALID_SQL}
+           GROUP BY 1, 2 HAVING max(temperature) > 85),
+g AS (SELECT *, t - to_minutes(row_number() OVER (PARTITION BY sensor_id ORDER BY t)) AS run FROM m)
+SELECT sensor_id, min(t) AS episode_start, max(t) + INTERVAL 1 MINUTE AS episode_end, max(peak) AS peak_temp, count(*) AS hot_minutes
+FROM g GROUP BY sensor_id, run
+"""
+
+
 def sensor_breach_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Readings above their sensor's limit, with the sensor's site, machine, limit and the excess.
 

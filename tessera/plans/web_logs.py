@@ -16,7 +16,8 @@ from tessera.functions.web import (ERROR_WORD, country_code, log_level, log_reas
                                    page_path, page_section)
 from tessera.operators.ranking import top_k_per_group, top_k_with_ties
 from tessera.operators.sequence import with_previous, with_session_start
-from tessera.sources.tables import read_table
+from tessera.session import work_path
+from tessera.sources.tables import read_table, write_table
 
 SESSION_GAP_SECONDS = 30 * 60
 COUNTRY_SWITCH_SECONDS = 5 * 60
@@ -143,6 +144,51 @@ FROM s GROUP BY user_id, sid
 """
 
 
+FUNNEL_PAGES = ("/home", "/products", "/cart", "/checkout")
+
+
+def checkout_funnel(spark: SparkSession, root: str, pages: tuple[str, ...] = FUNNEL_PAGES, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per month, how many sessions visit ``pages`` in this order, and the share that goes on from each page to the next.
+
+    Only the earliest time at which a session can have reached a step is kept, so each step is one aggregation.
+    """
+    req = unique_requests(spark, root).filter(F.col("user_id").isNotNull()).select("user_id", "request_ts", "request_id", page_section("page").alias("page"))
+    keys = ["user_id", "session_start"]
+    visits = write_table(with_session_start(req, ["user_id"], ["request_ts", "request_id"], _day("request_ts"), gap_seconds)
+                         .select(*keys, "page", F.struct("request_ts", "request_id").alias("at")), work_path(spark, "session_visits"))
+    reached = visits.select(*keys).distinct()
+    month = F.trunc("session_start", "month").alias("month_start")
+    per_month = reached.groupBy(month).agg(F.count("*").alias("n0"))
+    for step, page in enumerate(pages, 1):
+        hits = visits.filter(F.col("page") == page).join(reached, keys)
+        if step > 1:
+            hits = hits.filter(F.col("at") > F.col("since"))
+        reached = hits.groupBy(*keys).agg(F.min("at").alias("since"))
+        per_month = per_month.join(reached.groupBy(month).agg(F.count("*").alias(f"n{step}")), "month_start", "left")
+    counts = per_month.na.fill(0)
+    rows = F.array(*[F.struct(F.lit(step).alias("step"), F.lit(page).alias("page"), F.col(f"n{step}").alias("sessions"),
+                              F.try_divide(100.0 * F.col(f"n{step}"), F.col(f"n{step - 1}")).alias("pct_of_previous"))
+                     for step, page in enumerate(pages, 1)])
+    return counts.select("month_start", F.inline(rows))
+
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) user_id, request_ts, request_id, {_SECTION_SQL} AS page FROM web_requests WHERE user_id IS NOT NULL),
+g AS (SELECT *, lag(request_ts) OVER (PARTITION BY user_id ORDER BY request_ts, request_id) AS prev_ts FROM r),
+s AS (SELECT *, sum(CASE WHEN prev_ts IS NULL OR request_ts - prev_ts > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY request_ts, request_id) AS sid FROM g),
+p AS (SELECT date_trunc('month', min(request_ts))::DATE AS month_start,
+             string_agg(CASE page WHEN '/home' THEN 'h' WHEN '/products' THEN 'p' WHEN '/cart' THEN 'c' WHEN '/checkout' THEN 'o' ELSE '-' END, ''
+                        ORDER BY request_ts, request_id) AS path FROM s GROUP BY user_id, sid),
+m AS (SELECT month_start, count(*) AS n0, count_if(path LIKE '%h%') AS n1, count_if(path LIKE '%h%p%') AS n2,
+             count_if(path LIKE '%h%p%c%') AS n3, count_if(path LIKE '%h%p%c%o%') AS n4 FROM p GROUP BY 1)
+SELECT month_start, 1 AS step, '/home' AS page, n1 AS sessions, 100 * n1 / nullif(n0, 0) AS pct_of_previous FROM m
+UNION ALL SELECT month_start, 2, '/products', n2, 100 * n2 / nullif(n1, 0) FROM m
+UNION ALL SELECT month_start, 3, '/cart', n3, 100 * n3 / nullif(n2, 0) FROM m
+UNION ALL SELECT month_start, 4, '/checkout', n4, 100 * n4 / nullif(n3, 0) FROM m
+"""
+
+
 def country_switch_alerts(spark: SparkSession, root: str, within_seconds: int = COUNTRY_SWITCH_SECONDS) -> DataFrame:
     """Requests from a different country than the user's previous request, at most ``within_seconds`` later."""
     req = (unique_requests(spark, root).withColumn("country", country_code("country"))
