@@ -132,3 +132,22 @@ def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              .select(*keys, b, "__carry"))
     return (framed.join(carry, [*keys, b], "left")
             .withColumn(name, F.coalesce("__fill", "__carry")).drop(b, "__fill", "__carry"))
+
+
+def with_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, sums: dict[str, Column]) -> DataFrame:
+    """Add, for each name in ``sums``, the running sum of its value up to and including each row of the key, and as
+    ``total_`` + name the sum over all rows of the key.
+
+    Sums run per (key, bucket); what came in earlier buckets is added from a summary with one row per bucket.
+    """
+    keys, b = list(keys), "__rbucket"
+    framed = df.withColumns({b: bucket, **{f"__v_{n}": v for n, v in sums.items()}})
+    totals = framed.groupBy(*keys, b).agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums])
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, b, *[F.coalesce(F.sum(f"__t_{n}").over(earlier), F.lit(0)).alias(f"__e_{n}") for n in sums],
+                           *[F.sum(f"__t_{n}").over(whole).alias(f"total_{n}") for n in sums])
+    running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = framed.withColumns({n: F.sum(f"__v_{n}").over(running) for n in sums})
+    out = local.join(totals, [*keys, b]).withColumns({n: F.col(n) + F.col(f"__e_{n}") for n in sums})
+    return out.drop(b, *[f"__{k}_{n}" for n in sums for k in "ve"])

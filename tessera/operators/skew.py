@@ -64,16 +64,19 @@ def join_hot_keys(big: DataFrame, dim: DataFrame, key: str, how: str = "left",
     """Equi-join ``big`` to a dimension that is unique on ``key``, isolating hot keys.
 
     Hot keys join a broadcast slice of the dimension holding only their rows (bounded by the number of
-    hot keys because the dimension is unique on ``key``); the rest, NULL keys included, take the ordinary
-    shuffle join. The result equals ``big.join(dim, key, how)`` for ``how`` in inner and left.
+    hot keys because the dimension is unique on ``key``); the rest take the ordinary shuffle join. Rows with a
+    NULL key match nothing and stay where they are. The result equals ``big.join(dim, key, how)`` for ``how`` in
+    inner and left.
     """
     hot = list(hot) if hot is not None else hot_keys(big, key, min_pct)
-    if not hot:
-        return big.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_side = big.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
-    cold_side = big.filter(~F.coalesce(is_hot, F.lit(False))).join(dim.filter(~is_hot), key, how)
-    return hot_side.unionByName(cold_side)
+    joined = big.filter(F.col(key).isNotNull() & ~is_hot).join(dim.filter(~is_hot), key, how)
+    if hot:
+        joined = joined.unionByName(big.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how))
+    if how == "inner":
+        return joined
+    unmatched = [F.lit(None).cast(f.dataType).alias(f.name) for f in dim.schema if f.name != key]
+    return joined.unionByName(big.filter(F.col(key).isNull()).select("*", *unmatched))
 
 
 def join_salted(big: DataFrame, small: DataFrame, key: str, n: int = 10, how: str = "inner") -> DataFrame:

@@ -67,7 +67,7 @@ def customer_cdc_scd1(spark: SparkSession, root: str, out_dir: str | None = None
     over the log; the current table is then written from it and returned as stored.
     """
     out = out_dir or work_path(spark, "customer_cdc_scd1")
-    log = write_table(load_changes(spark, root).repartition("customer_id"), f"{out}/change_log")
+    log = write_table(load_changes(spark, root), f"{out}/change_log")
     return write_table(build_current_state(log), f"{out}/current")
 
 

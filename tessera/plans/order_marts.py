@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.udfs import (TIER_BOUNDS, TIER_DEFAULT, register_value_tier_function, run_sql, value_tier,
                                    value_tier_udf, value_tier_vectorized, with_value_tier_batches)
 from tessera.operators.ranking import sort_page, top_k_per_group
+from tessera.operators.sequence import with_previous, with_running_sums
 from tessera.operators.skew import aggregate_null_split, join_hot_keys, key_skew
 from tessera.plans.orders import (GOLD_DAILY_REVENUE_CTE, SILVER_ORDERS_SQL, build_gold_daily_revenue,
                                   load_silver, silver_orders)
@@ -424,15 +425,15 @@ SELECT region, rate, CAST(round(revenue * (1 - rate), 2) AS DECIMAL(22,2)) AS sc
 def customer_order_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: order number, previous amount, days since previous order, running total, latest flag."""
     s = load_silver(spark, root).filter(F.col("customer_id").isNotNull() & F.col("order_timestamp").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return s.select(
-        "order_id", "customer_id",
-        F.row_number().over(w).cast("int").alias("order_seq"),
-        F.lag("amount").over(w).alias("prev_amount"),
-        F.datediff("order_date", F.lag("order_date").over(w)).cast("int").alias("days_since_prev"),
-        F.sum("amount").over(running).cast("decimal(22,2)").alias("running_total"),
-        F.lead("order_id").over(w).isNull().alias("is_latest"))
+    # Day by day, so that the busiest customer's orders spread over many tasks.
+    keys, order, day = ["customer_id"], ["order_timestamp", "order_id"], F.to_date("order_timestamp")
+    rows = with_previous(s, keys, order, day, ["amount", "order_date"])
+    rows = with_running_sums(rows, keys, order, day, {"order_seq": F.lit(1), "running_total": F.col("amount")})
+    return rows.select(
+        "order_id", "customer_id", F.col("order_seq").cast("int").alias("order_seq"), "prev_amount",
+        F.date_diff("order_date", "prev_order_date").cast("int").alias("days_since_prev"),
+        F.col("running_total").cast("decimal(22,2)").alias("running_total"),
+        (F.col("order_seq") == F.col("total_order_seq")).alias("is_latest"))
 
 
 CUSTOMER_ORDER_SEQUENCE_SQL = _with_prefix("""

@@ -170,7 +170,8 @@ def write_date_partitions(df: DataFrame, path: str, max_rows_per_file: int = 100
         outside = df.filter(~F.coalesce(F.col("order_date").between(lo, hi), F.lit(False))).limit(1).count()
         if outside:
             raise ValueError(f"rows outside {date_range[0]}..{date_range[1]} in a range rerun")
-    (df.repartition("order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing brings a date's rows together but splits a date that is too large for one task.
+    (df.hint("rebalance", F.col("order_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_rows_per_file).partitionBy("order_date").parquet(path))
 
 
@@ -203,13 +204,13 @@ def compact_small_files(spark: SparkSession, root: str, target_mb: int = 128, ta
     return spark.read.parquet(out)
 
 
-def file_layout_stats(spark: SparkSession, root: str, rows_per_file: int = 2_000) -> DataFrame:
+def file_layout_stats(spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write silver orders range-partitioned and sorted by order date, then report each file's rows, bytes
     and order-date range: a date filter reads only the files whose range overlaps it."""
     silver = silver_orders(read_table(spark, root, "raw_orders"))
     n = max(1, silver.count() // rows_per_file)
     path = work_path(spark, "orders_layout")
-    (silver.repartitionByRange(n, "order_date").sortWithinPartitions("order_date")
+    (silver.repartitionByRange(n, "order_date", "order_id").sortWithinPartitions("order_date")
      .write.option("maxRecordsPerFile", rows_per_file).parquet(path))
     files = spark.read.parquet(path).select("order_date", F.col("_metadata.file_path").alias("file"),
                                             F.col("_metadata.file_size").alias("bytes"))
