@@ -32,23 +32,34 @@ def with_watermark_before(df: DataFrame, event_ts: str = "event_timestamp", inge
             .drop("__it", "__im", "__within", "__carry"))
 
 
-def watermark_dedup(df: DataFrame, key: str | list[str], delay_seconds: int, event_ts: str = "event_timestamp",
-                    ingest_ts: str = "_ingested_at") -> DataFrame:
-    """Drop late rows and repeated keys the way a watermarked streaming dedup does, row by row.
+def drop_late(df: DataFrame, delay_seconds: int, event_ts: str = "event_timestamp", ingest_ts: str = "_ingested_at",
+              marks: DataFrame | None = None) -> DataFrame:
+    """Rows that aren't more than the delay behind the greatest event time ingested before them, which ``__wm`` holds.
+
+    ``marks`` (both time columns) stands for rows that were ingested earlier and are no longer at hand.
+    """
+    rows = df.withColumn("__new", F.lit(True))
+    if marks is not None:
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    marked = with_watermark_before(rows, event_ts, ingest_ts, "__wm").filter("__new").drop("__new")
+    return marked.filter(F.col("__wm").isNull() | (F.col(event_ts) >= F.col("__wm") - F.make_dt_interval(secs=F.lit(delay_seconds))))
+
+
+def keep_first(on_time: DataFrame, keys: list[str], delay_seconds: int, event_ts: str = "event_timestamp",
+               ingest_ts: str = "_ingested_at", seen: DataFrame | None = None) -> DataFrame:
+    """The first arrival of each key among the rows of ``drop_late``, and again once the kept copy is behind the delay.
 
-    The per-key pass folds the key's on-time copies in ingest order inside the JVM (``aggregate`` over the
-    sorted copies); copies of one key are few, so each fold is small.
+    ``seen`` (the keys and ``last``) holds event times of copies that were kept before these rows. The per-key pass folds the
+    key's on-time copies in ingest order inside the JVM; copies of one key are few, so each fold is small.
     """
     delay = F.make_dt_interval(secs=F.lit(delay_seconds))
-    marked = with_watermark_before(df, event_ts, ingest_ts, "__wm")
-    on_time = marked.filter(F.col("__wm").isNull() | (F.col(event_ts) >= F.col("__wm") - delay))
-    keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in (*keys, ingest_ts)]
+    rest = [c for c in on_time.columns if c not in (*keys, ingest_ts, "__wm")]
     copy = F.struct(F.col(ingest_ts).alias("__ing"), *[F.col(c) for c in rest], F.col("__wm"),
                     F.col(event_ts).alias("__e"))
     copies = on_time.groupBy(*keys).agg(F.array_sort(F.collect_list(copy)).alias("__copies"))
+    copies = copies.withColumn("last", F.lit(None).cast("timestamp")) if seen is None else copies.join(seen, keys, "left")
     kept_type = T.ArrayType(copies.schema["__copies"].dataType.elementType)
-    start = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast(kept_type).alias("kept"))
+    start = F.struct(F.col("last"), F.array().cast(kept_type).alias("kept"))
 
     def step(acc, x):
         expired = acc["last"].isNull() | (acc["last"] < x["__wm"] - delay)
@@ -57,3 +68,10 @@ def watermark_dedup(df: DataFrame, key: str | list[str], delay_seconds: int, eve
 
     kept = copies.select(*keys, F.explode(F.aggregate("__copies", start, step)["kept"]).alias("__c"))
     return kept.select(*keys, *[F.col("__c")[c].alias(c) for c in rest], F.col("__c.__ing").alias(ingest_ts))
+
+
+def watermark_dedup(df: DataFrame, key: str | list[str], delay_seconds: int, event_ts: str = "event_timestamp",
+                    ingest_ts: str = "_ingested_at") -> DataFrame:
+    """Drop late rows and repeated keys the way a watermarked streaming dedup does, row by row."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return keep_first(drop_late(df, delay_seconds, event_ts, ingest_ts), keys, delay_seconds, event_ts, ingest_ts)

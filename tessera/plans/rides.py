@@ -27,8 +27,12 @@ DAILY_METRICS = ("total_rides", "gross_revenue", "avg_fare", "avg_distance", "av
 
 def build_silver_rides(rides: DataFrame) -> DataFrame:
     """Watermark dedup, fares to decimal(12,2) (half-up), and the fare and distance rules."""
-    deduped = watermark_dedup(rides, "ride_id", WATERMARK_SECONDS)
-    typed = deduped.withColumn("fare_amount", F.col("fare_amount").cast("decimal(12,2)"))
+    return clean_rides(watermark_dedup(rides, "ride_id", WATERMARK_SECONDS))
+
+
+def clean_rides(unique: DataFrame) -> DataFrame:
+    """Rides that were each kept once, with typed fares, without those that break a fare or distance rule."""
+    typed = unique.withColumn("fare_amount", F.col("fare_amount").cast("decimal(12,2)"))
     return (typed.filter((F.col("fare_amount") > 0) & (F.col("distance_km") > 0.1))
             .select(*SILVER_RIDE_COLUMNS))
 

@@ -25,7 +25,7 @@ STREAK_MINUTES = 3
 SILENCE_MINUTES = 30
 
 
-def _valid_temperature() -> F.Column:
+def valid_temperature() -> F.Column:
     return F.col("temperature").isNotNull() & (F.col("temperature") != F.lit(FAULT_TEMP))
 
 
@@ -36,7 +36,7 @@ def unique_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_stats(readings: DataFrame) -> DataFrame:
     """Per sensor and minute of event time: mean, maximum and count of valid temperatures."""
-    return (readings.filter(_valid_temperature())
+    return (readings.filter(valid_temperature())
             .groupBy("sensor_id", F.window("event_time", "1 minute").alias("w"))
             .agg(F.avg("temperature").alias("avg_temp"), F.max("temperature").alias("max_temp"),
                  F.count(F.lit(1)).alias("reading_count"))
@@ -69,7 +69,7 @@ FROM o GROUP BY 1, 2
 
 def sensor_hopping_windows(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows sliding every minute over all valid readings (each reading is in five windows)."""
-    return (unique_readings(spark, root).filter(_valid_temperature())
+    return (unique_readings(spark, root).filter(valid_temperature())
             .groupBy("sensor_id", F.window("event_time", "5 minutes", "1 minute").alias("w"))
             .agg(F.avg("temperature").alias("avg_temp"), F.max("temperature").alias("max_temp"),
                  F.count(F.lit(1)).alias("reading_count"))
@@ -130,7 +130,7 @@ def overheat_episodes(readings: DataFrame, limit: float = OVERHEAT_C) -> DataFra
 
     A minute is hot if any reading in it is, so all other readings are left out first.
     """
-    hot = (readings.filter(_valid_temperature() & (F.col("temperature") > limit))
+    hot = (readings.filter(valid_temperature() & (F.col("temperature") > limit))
            .groupBy("sensor_id", F.date_trunc("minute", "event_time").alias("minute")).agg(F.max("temperature").alias("peak")))
     runs = with_session_start(hot, ["sensor_id"], ["minute"], F.to_date("minute"), 60, "episode_start")
     return runs.groupBy("sensor_id", "episode_start").agg(
@@ -156,7 +156,7 @@ def sensor_breach_enrich(spark: SparkSession, root: str) -> DataFrame:
 
     The hot sensor joins a broadcast slice of the sensor table; the others take the shuffle join.
     """
-    readings = unique_readings(spark, root).filter(_valid_temperature()).select("sensor_id", "event_time",
+    readings = unique_readings(spark, root).filter(valid_temperature()).select("sensor_id", "event_time",
                                                                                 "temperature")
     sensors = read_table(spark, root, "sensors").select("sensor_id", "site", "machine", "max_temp_c")
     joined = join_hot_keys(readings, sensors, "sensor_id", how="inner")
@@ -196,7 +196,7 @@ def mean_impute_readings(spark: SparkSession, root: str) -> DataFrame:
     """Fill NULL temperatures with the table mean (fault values excluded) and NULL humidity with the
     sensor's last known humidity; ``imputed`` marks rows where either was filled."""
     readings = read_table(spark, root, "sensor_readings")
-    mean_temp = readings.filter(_valid_temperature()).select(F.avg("temperature")).first()[0]
+    mean_temp = readings.filter(valid_temperature()).select(F.avg("temperature")).first()[0]
     filled = with_last_non_null(readings, ["sensor_id"], ["event_time", "ingest_time"], F.to_date("event_time"),
                                 "humidity", "__hum")
     temp = F.coalesce(F.col("temperature"), F.lit(mean_temp).cast("double"))

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs over landed files: bronze ingest, big-order alerts, the customer change stream, a
-fan-out to live and archive tables, and a rollup replay.
+"""Structured Streaming jobs over landed files: bronze ingest, big-order alerts, the customer change stream, and
+a fan-out to live and archive tables.
 
 Sources are file streams with fixed schemas (no inference). Sinks are exactly-once: the Parquet file sink
 commits through its own metadata log, and ``foreachBatch`` sinks write to locations named by the batch id with
@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tessera.operators.dedup import latest_per_key
 from tessera.plans.customers import IMAGE, ORDER, build_changes
 from tessera.plans.orders import SILVER_ORDERS_SQL, typed_orders
-from tessera.plans.sensors import SENSOR_MINUTE_ROLLUP_SQL, sensor_minute_rollup
 from tessera.session import work_path
 from tessera.sources.tables import SCHEMAS, read_if_present, read_table, table_path
 
@@ -198,7 +197,7 @@ def stream_apply_customer_changes(spark: SparkSession, root: str, files_per_batc
     return apply_customer_changes(spark, cdc, work_path(spark, "customer_changes"))
 
 
-# ---------------------------------------------------------------- fan-out and replay
+# ---------------------------------------------------------------- fan-out
 
 def stream_fan_out_archive(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Write the sensor stream to a live table and to an archive partitioned by event date, each batch once.
@@ -225,24 +224,3 @@ def stream_fan_out_archive(spark: SparkSession, root: str, files_per_batch: int
 
 
 STREAM_FAN_OUT_ARCHIVE_SQL = "SELECT *, CAST(event_time AS DATE) AS archive_date FROM sensor_readings"
-
-
-def replay_rollup(spark: SparkSession, root: str, base: str) -> str:
-    """Recompute the minute rollup from the first retained reading into a new version folder, then point
-    ``CURRENT`` at it; readers keep the old version until the replay has completed."""
-    version = f"{base}/v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
-    sensor_minute_rollup(spark, root).write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/CURRENT")
-    return version
-
-
-def stream_replay_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the rollup twice; the second replay replaces the first and gives the same rows."""
-    base = work_path(spark, "sensor_rollup")
-    replay_rollup(spark, root, base)
-    replay_rollup(spark, root, base)
-    current = spark.read.text(f"{base}/CURRENT").first()[0]
-    return spark.read.parquet(current)
-
-
-STREAM_REPLAY_REBUILD_SQL = SENSOR_MINUTE_ROLLUP_SQL

@@ -10,7 +10,6 @@ CASES = [
     (j.orders_bronze_ingest, j.ORDERS_BRONZE_INGEST_SQL),
     (j.cdc_message_decode, j.CDC_MESSAGE_DECODE_SQL),
     (j.stream_fan_out_archive, j.STREAM_FAN_OUT_ARCHIVE_SQL),
-    (j.stream_replay_rebuild, j.STREAM_REPLAY_REBUILD_SQL),
     (j.big_order_alerts, j.BIG_ORDER_ALERTS_SQL),
 ]
 
