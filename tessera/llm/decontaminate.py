@@ -1,9 +1,9 @@
 """Finding benchmark items that leaked into training documents, also when copied with edits.
 
-Words are compared in lower case without punctuation. Sequences of ``SEED_WORDS`` words of an item are looked up in all
-documents. Common ones would start many vain comparisons, so of every ``SEED_SPAN`` neighbouring sequences only the one
-in the fewest documents is used; text that shares SEED_WORDS + SEED_SPAN - 1 words in a row with an item is still found.
-Around each hit, a Smith-Waterman alignment scores how much of the item the passage holds.
+Words are compared in lower case without punctuation. All sequences of ``SEED_WORDS`` words of an item are looked up in
+all documents, so a copy is found if any such sequence of it is unchanged. Around each hit, a Smith-Waterman alignment
+scores how much of the item the passage holds. Common sequences start no vain alignments: where the text has too few of
+the item's words in any order, no alignment can score enough.
 
 Items are sent to the executors in blocks of bounded size; each block is compared with all documents.
 """
@@ -24,7 +24,6 @@ from tessera.llm.text import Texts, slices
 from tessera.sources.tables import read_table
 
 SEED_WORDS = 5
-SEED_SPAN = 4
 #: Text of the items in one block.
 BLOCK_BYTES = 16 << 20
 #: An item leaked if the alignment's matches, less one for each word changed, added or left out, make up this share of
@@ -88,27 +87,17 @@ def _sieve(items: Items) -> np.ndarray:
     return table
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """The items with only those seeds that are the rarest in the corpus among SEED_SPAN neighbours."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, sieve = np.zeros(items.seeds.size, np.int64), _sieve(items)
-        for batch in slices(batches):
-            _, of, at, seed = _hits(batch, items, sieve)
-            total += np.bincount(np.unique(of[at] * np.int64(items.seeds.size) + seed) % max(items.seeds.size, 1), minlength=total.size)
-        held = np.flatnonzero(total)
-        yield pa.record_batch({"seed": held, "n": total[held]})
-
-    found = np.zeros(items.words.size, np.int64)
-    for seed, n in docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect():
-        found[items.seed_at[seed]] = n  # a row for each seed of the block at most
-    keep = np.zeros(items.words.size, bool)
-    for a, b in zip(items.starts[:-1], items.starts[1:]):
-        n = b - a - SEED_WORDS + 1
-        for k in range(max(n - SEED_SPAN, 0) + 1 if n > 0 else 0):
-            span = found[a + k:a + min(k + SEED_SPAN, n)]
-            keep[a + k + int(span.argmin())] = True
-    chosen = keep[items.seed_at]
-    return items._replace(seeds=items.seeds[chosen], seed_at=items.seed_at[chosen])
+def least_score(sizes: np.ndarray) -> np.ndarray:
+    """Matches less edits from which items of these sizes count as leaked."""
+    return np.minimum(LEAST_SHARE * sizes, LEAST_WORDS)
+
+
+def within_reach(asked: np.ndarray, items: Items, words: np.ndarray) -> np.ndarray:
+    """Whether ``words`` hold so many words of each item asked for, in any order, that an alignment could score enough."""
+    sizes = np.diff(items.starts)[asked]
+    own = np.repeat(np.arange(asked.size), sizes)
+    at = np.arange(own.size) + (items.starts[asked] - (np.cumsum(sizes) - sizes))[own]
+    return np.bincount(own, np.isin(items.words[at], words), asked.size) >= least_score(sizes)
 
 
 def find_leaks(batch: pa.RecordBatch, items: Items, sieve: np.ndarray) -> list[tuple[int, int, int, float]]:
@@ -116,9 +105,16 @@ def find_leaks(batch: pa.RecordBatch, items: Items, sieve: np.ndarray) -> list[t
     hashes, of, at, seed = _hits(batch, items, sieve)
     item = np.searchsorted(items.starts, items.seed_at[seed], "right") - 1
     lengths = np.diff(items.starts)
+    doc_starts = np.searchsorted(of, np.arange(batch.num_rows + 1))
+    useful = np.zeros(at.size, bool)
+    order = np.argsort(of[at], kind="stable")
+    for hits in np.split(order, np.flatnonzero(np.diff(of[at[order]])) + 1) if at.size else []:
+        d = of[at[hits[0]]]
+        asked, which = np.unique(item[hits], return_inverse=True)
+        useful[hits] = within_reach(asked, items, hashes[doc_starts[d]:doc_starts[d + 1]])[which]
+    at, seed, item = at[useful], seed[useful], item[useful]
     size = lengths[item]
     begin = at - (items.seed_at[seed] - items.starts[item]) - size // 4 - 1  # where the item would begin, with some room
-    doc_starts = np.searchsorted(of, np.arange(batch.num_rows + 1))
     low, high = np.maximum(begin, doc_starts[of[at]]), np.minimum(begin + size + size // 2 + 2, doc_starts[of[at] + 1])
     order = np.lexsort((low, item, of[at]))
     best: dict[tuple[int, int], int] = {}
@@ -130,10 +126,11 @@ def find_leaks(batch: pa.RecordBatch, items: Items, sieve: np.ndarray) -> list[t
             continue
         if passage and best.get(passage[:2], 0) < lengths[passage[1]]:
             copied, words = passage[1], hashes[passage[2]:passage[3]]
-            score = align(items.words[items.starts[copied]:items.starts[copied + 1]], words)
-            best[passage[:2]] = max(best.get(passage[:2], 0), score)
+            if within_reach(np.array([copied]), items, words)[0]:
+                score = align(items.words[items.starts[copied]:items.starts[copied + 1]], words)
+                best[passage[:2]] = max(best.get(passage[:2], 0), score)
         passage = (d, t, a, b)
-    return [(d, t, n, n / int(lengths[t])) for (d, t), n in best.items() if n >= min(LEAST_SHARE * lengths[t], LEAST_WORDS)]
+    return [(d, t, n, n / int(lengths[t])) for (d, t), n in best.items() if n >= least_score(lengths[t])]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -169,7 +166,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                        "n_words": pa.array([x[2] for x in found], pa.int64()), "share": pa.array([x[3] for x in found], pa.float64())})
         return rows.mapInArrow(find, schema)
 
-    found = [search(rare_seeds(rows, items)) for items in item_blocks(benchmark)]
+    found = [search(items) for items in item_blocks(benchmark)]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
@@ -184,7 +181,7 @@ def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield batch.filter(pa.array(clean))
         return docs.mapInArrow(keep, docs.schema)
 
-    return reduce(search, [rare_seeds(docs, items) for items in item_blocks(benchmark)], docs)
+    return reduce(search, item_blocks(benchmark), docs)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
