@@ -1,8 +1,10 @@
 """Licences stated in documents, recognised sentence by sentence.
 
-Sentences are normalised (lower case, letters and digits only) and looked up among known licence sentences. A document's
-identifiers, in order, are then matched against rules: a licence is found when all sentences of one of its rules occur
-in the rule's order, with anything in between. Wording that differs from the known sentences isn't recognised.
+Known licence sentences are searched as sequences of words (ASCII letters and digits, in any case), whatever stands
+between the words: line ends, comment signs or punctuation. Short notices must also begin and end with a sentence or line,
+as their words can be part of a sentence that says something else; SPDX tags may name several licences. A document's
+identifiers, in order, are then matched against rules: a licence is found when all sentences of one of its rules occur in
+the rule's order, with anything in between. Wording that differs from the known sentences isn't recognised.
 """
 
 from __future__ import annotations
@@ -54,35 +56,49 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-notice"]), ("MPL-2.0", ["mpl-2-notice"]), ("Unlicense", ["unlicense-grant"]),
 ]
 
-#: Every known sentence holds one of these; sentences without one aren't looked up.
+#: Every known sentence holds one of these; texts without one aren't searched.
 CUES = ("licens", "permission", "copyright notice", "free software", "redistribut", "warranty", "public domain", "unencumbered", "contributors")
 
-_SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+")
+_GAP = "[^a-z0-9]"
 
 
 def normal(sentence: str) -> str:
     """Lower case, with each run of other characters than ASCII letters and digits as one blank."""
-    return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(f"{_GAP}+", " ", sentence.lower()).strip()
 
 
 _KNOWN = {normal(wording): name for name, wordings in SENTENCES.items() for wording in wordings}
+_TAG = "spdx license identifier "
 
 
-def sentences_in(text: str) -> list[str]:
-    """Identifiers of the known sentences in a text, in order.
+def _any_of(wordings: list[str]) -> str:
+    """Pattern of the wordings with any gaps between words; longer ones first, as some begin with a shorter one."""
+    return "|".join(w.replace(" ", f"{_GAP}+") for w in sorted(wordings, key=len, reverse=True))
+
+
+def _search_pattern() -> re.Pattern:
+    """Matches a gap and what follows it: a tag with its licence ids, a wording, or a notice that fills a sentence or line."""
+    plain = [w for w in _KNOWN if not w.startswith(_TAG)]
+    notices = [w for w in plain if _KNOWN[w].endswith("-notice")]
+    end, one_id = r"(?:\n|[.:;!?]\s)", r"\(*[a-z0-9.+-]+\)*"
+    tag = rf"{_GAP}*+{_TAG.replace(' ', _GAP + '+')}(?P<ids>{one_id}(?:[ \t]+(?:or|and|with)[ \t]+{one_id})*)"
+    wording = rf"{_GAP}*+(?P<wording>{_any_of([w for w in plain if w not in notices])})(?![a-z0-9])"
+    notice = rf"(?:\A|(?={_GAP}*?{end})){_GAP}*+(?P<notice>{_any_of(notices)})(?={_GAP}*?(?:\Z|{end}))"
+    return re.compile(rf"(?:\A|(?<=[a-z0-9])(?={_GAP}))(?:{tag}|{wording}|{notice})")
+
 
-    A known sentence may run over several lines, be a line of its own amid others, or hold a sentence end itself
-    ("free software; you can", "v. 2.0"), so up to three neighbouring parts are tried together.
-    """
+_SEARCH = _search_pattern()
+
+
+def sentences_in(text: str) -> list[str]:
+    """Identifiers of the known sentences in a text, in order."""
     low = text.lower()
     if not any(cue in low for cue in CUES):
         return []
-    parts, found, at = _SENTENCE_END.split(text), [], 0
-    while at < len(parts):
-        joined = next((n for n in (3, 2, 1) if normal(" ".join(parts[at:at + n])) in _KNOWN), 0)
-        lines = [" ".join(parts[at:at + joined])] if joined else parts[at].split("\n")
-        found += [_KNOWN[line] for line in map(normal, lines) if line in _KNOWN]
-        at += joined or 1
+    found = []
+    for m in _SEARCH.finditer(low):
+        wordings = [_TAG + normal(x) for x in re.findall("[a-z0-9.+-]+", m["ids"])] if m["ids"] else [normal(m["wording"] or m["notice"])]
+        found += [_KNOWN[w] for w in wordings if w in _KNOWN]
     return found
 
 
