@@ -2,9 +2,10 @@
 
 Known forms are assignments to password-like names, access key ids and long hexadecimal strings. Beyond them, every long
 string with letters and digits is read in the narrowest encoding that fits it and tested for uniform use of the
-alphabet, for runs and for serial correlation. The combined p-value is uniform for random strings and near 0 for
-ordinary ones (paths, identifiers), so the corpus-wide counts of p-values show, for each encoding and length, above
-which p-value at most ``FALSE_SHARE`` of the strings are ordinary. Where no such value exists, none is reported.
+alphabet, for runs and for serial correlation. The combined p-value is about uniform for random strings and near 0 for
+ordinary ones (paths, identifiers). A string is reported if at most ``FALSE_SHARE`` of ordinary strings of its length have
+such a p-value, whatever else the corpus holds. Where the corpus has many random strings of an encoding and length, its
+counts of p-values show from which lower p-value on still at most ``FALSE_SHARE`` of the strings are ordinary.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
 #: Lengths from which strings are judged apart.
 LENGTHS = (20, 28, 40, 64)
+#: For each of these lengths, the p-value that at most FALSE_SHARE of ordinary strings reach, measured on 4,100 names and
+#: paths in program code. About 1 % of random strings stay below it; of those under 28 characters 24 %, as names that
+#: short often look random.
+OWN_LEVELS = (0.3, 0.002, 0.001, 0.001)
+#: Strings with p-values in the upper half from which their number tells how many are random.
+ENOUGH = 20
 
 
 def _bytes_of(signs: str) -> np.ndarray:
@@ -111,18 +118,18 @@ def find_spans(batch: pa.RecordBatch) -> tuple[list[list[tuple]], list[list[tupl
 
 
 def least_values(counts: dict[int, np.ndarray]) -> dict[int, float]:
-    """For each group, the p-value above which strings count as random, from its counts of p-values by bin.
+    """For each group, the p-value from which strings count as random: the one for its length, or a lower one.
 
-    Random strings spread evenly, and hardly any ordinary ones lie in the upper half; so twice the upper half estimates
-    how many are random.
+    Random strings spread evenly, and hardly any ordinary ones lie in the upper half; so in a group with enough strings
+    there, twice the upper half estimates how many are random.
     """
     least = {}
     for group, n in counts.items():
+        least[group] = OWN_LEVELS[group % len(LENGTHS)]
         random = 2 * n[BINS // 2:].sum()
-        for k in range(BINS // 2):
-            above = n[k:].sum()
-            if above and 1 - random * (1 - k / BINS) / above <= FALSE_SHARE:
-                least[group] = k / BINS
+        for k in range(BINS // 2 if random >= 2 * ENOUGH else 0):
+            if 1 - random * (1 - k / BINS) / n[k:].sum() <= FALSE_SHARE:
+                least[group] = min(least[group], k / BINS)
                 break
     return least
 
