@@ -3,8 +3,10 @@
 1. Each set is summarised by SetSketch registers: minima of hashed members, kept as powers of ``BASE``. Documents with
    the same set are one from here on.
 2. Bands of registers bring like sets together. In each band, sets are linked to the first one there, unless the
-   likelihood of all their registers puts their similarity far below the one asked for. Linked sets form candidate
-   classes; two sets that are alike fall into different ones less than once in 100,000 times, however large the class.
+   likelihood of all their registers puts their similarity far below the one asked for. Sets that aren't linked to the
+   first one are compared with each other by their registers, so an unlike set in front doesn't part them. Linked sets
+   form candidate classes; two sets that are alike fall into different ones less than once in 100,000 times, however
+   large the class and however many unlike sets share a passage with them.
 3. Within each class, full sets are compared exactly. Large classes are cut into blocks and compared block by block.
    Only links that join parts of a class leave a task, never all its pairs.
 """
@@ -93,6 +95,12 @@ def link(members: np.ndarray, of: np.ndarray, sizes: np.ndarray, percent: int) -
         common += held @ held.T
     alike = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
     np.fill_diagonal(alike, True)
+    return first_linked(alike)
+
+
+def first_linked(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row of its component."""
+    n = len(alike)
     first = np.full(n, -1)
     for i in range(n):
         if first[i] < 0:
@@ -136,13 +144,52 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"band": keys.ravel().view(np.int64), "doc_id": np.repeat(batch["doc_id"].to_numpy(), count)})
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 2000):
             part = batch.slice(at, 2000)
             a, b = (np.frombuffer(b"".join(part[c].to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
-            near = estimate(a, b, part["size_a"].to_numpy().astype(float), part["size_b"].to_numpy().astype(float)) >= LEAST_ESTIMATE
-            yield part.select(["a", "b"]).filter(pa.array(near))
+            near = estimate(a, b, part["size_a"].to_numpy().astype(float), part["size_b"].to_numpy().astype(float))
+            yield pa.record_batch({"a": part["a"], "b": part["b"], "near": near})
+
+
+def candidate_links(sets: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Links (a, b) that join all sets of a similarity of at least ``percent`` / 100, and some less alike."""
+    near = write_table(with_first(sets.select("doc_id", "registers").mapInArrow(_bands, "band long, doc_id long"), "band", "doc_id"), f"{folder}/bands")
+    pairs = near.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("registers").alias(f"registers_{side}")), side)
+    judged = write_table(pairs.mapInArrow(_estimates, "a long, b long, near double"), f"{folder}/pairs")
+
+    # Sets not linked to the first one of a band, and those there that may be like them: their similarities to the first
+    # one differ by 1 - share at most, and by 0.1 for the error of the estimates.
+    share = percent / 100
+    unsure = judged.filter(F.col("near") < LEAST_ESTIMATE + 1 - share + 0.1).select(F.col("a").alias("first"), F.col("b").alias("doc_id"), "near")
+    rest = near.join(unsure, ["first", "doc_id"])
+    blocks = (rest.groupBy("band").agg(F.count("*").alias("n"), F.min("near").alias("least")).filter((F.col("n") > 1) & (F.col("least") < LEAST_ESTIMATE))
+              .select("band", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    # Small bands are put together, as each group of a task takes time to start.
+    group = F.when(F.col("blocks") == 1, F.col("band").bitwiseAND(4095)).otherwise(F.col("band"))
+    placed = (rest.join(blocks, "band").select("band", "doc_id", group.alias("group"), own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select("band", "doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    # Registers that sets of the least similarity have in common, less six standard deviations.
+    least = REGISTERS * share - 6 * math.sqrt(REGISTERS * share * (1 - share))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        bands, ids = table["band"].to_numpy(), table["doc_id"].to_numpy()
+        columns = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS).T
+        first = np.arange(ids.size)
+        edges = [0, *(np.flatnonzero(bands[1:] != bands[:-1]) + 1).tolist(), ids.size]
+        for i, j in zip(edges[:-1], edges[1:]):
+            part = np.ascontiguousarray(columns[:, i:j])
+            first[i:j] = i + first_linked(np.stack([(part == part[:, k:k + 1]).sum(axis=0, dtype=np.uint8) for k in range(j - i)]) >= least)
+        linked = first != np.arange(ids.size)
+        return pa.table({"a": ids[linked], "b": ids[first[linked]]})
+
+    found = placed.join(sets.select("doc_id", "registers"), "doc_id").groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
+    return judged.filter(F.col("near") >= LEAST_ESTIMATE).select("a", "b").unionByName(found)
 
 
 def duplicate_classes(docs: DataFrame, folder: str, n: int = 5, percent: int = 80) -> DataFrame:
@@ -157,11 +204,7 @@ def duplicate_classes(docs: DataFrame, folder: str, n: int = 5, percent: int = 8
     sets = write_table(sketches.filter("doc_id is not null and n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers")), f"{folder}/sets")
 
-    near = with_first(sets.select("doc_id", "registers").mapInArrow(_bands, "band long, doc_id long"), "band", "doc_id")
-    pairs = near.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("registers").alias(f"registers_{side}")), side)
-    candidates = components(pairs.mapInArrow(_likely, "a long, b long"), f"{folder}/candidates")
+    candidates = components(candidate_links(sets, folder, percent), f"{folder}/candidates")
 
     # Candidate classes with their first sets, and the number of blocks that each is cut into.
     classes = candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct())

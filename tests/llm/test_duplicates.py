@@ -1,5 +1,6 @@
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,19 @@ def test_classes_equal_all_pairs(docs, rows, scratch, monkeypatch, n, block):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) and (r.doc_id is None or r.n_shingles == len(sets[r.doc_id])) for r in got)
 
 
+@pytest.mark.parametrize("block", [1000, 1])
+def test_unlike_texts_in_front_do_not_part_near_copies(spark, scratch, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", block)
+    words = [f"word{n}" for n in range(120)]
+    members, of = near_dedup.shingles(pa.array(words), 1)
+    registers = near_dedup.registers(members, of)
+    # For each band a short text of those words that set the band's registers in the long one.
+    texts = [" ".join({words[w] for w in registers[:, k:k + near_dedup.BAND].argmax(axis=0)}) for k in range(0, near_dedup.REGISTERS, near_dedup.BAND)]
+    texts += [" ".join(words), " ".join(words[:110] + [f"new{n}" for n in range(10)])]
+    got = {r.doc_id: r.component_id for r in duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), scratch, 1).collect()}
+    assert got[len(texts) - 1] == got[len(texts) - 2] == len(texts) - 2
+
+
 def test_one_of_each_group_stays(docs, none, scratch):
     kept = drop_duplicates(docs, scratch)
     assert kept.columns == docs.columns
