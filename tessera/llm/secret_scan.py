@@ -4,8 +4,8 @@ Known forms are assignments to password-like names, access key ids and long hexa
 string with letters and digits is read in the narrowest encoding that fits it and tested for uniform use of the
 alphabet, for runs and for serial correlation. The combined p-value is about uniform for random strings and near 0 for
 ordinary ones (paths, identifiers). A string is reported if at most ``FALSE_SHARE`` of ordinary strings of its length have
-such a p-value, whatever else the corpus holds. Where the corpus has many random strings of an encoding and length, its
-counts of p-values show from which lower p-value on still at most ``FALSE_SHARE`` of the strings are ordinary.
+such a p-value. Where the corpus has many random strings of an encoding and length, its own counts of p-values take the
+place of that level: they show from which p-value on at most ``FALSE_SHARE`` of the strings reported are ordinary.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ KINDS = ("assign", "access", "hex", "random")
 FALSE_SHARE = 0.05
 #: Shorter strings don't tell random from ordinary.
 LEAST_LENGTH = 20
-#: P-values are counted in this many equal bins.
-BINS = 20
+#: P-values are counted between these.
+LEVELS = (0.0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5)
 
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -118,19 +118,19 @@ def find_spans(batch: pa.RecordBatch) -> tuple[list[list[tuple]], list[list[tupl
 
 
 def least_values(counts: dict[int, np.ndarray]) -> dict[int, float]:
-    """For each group, the p-value from which strings count as random: the one for its length, or a lower one.
+    """For each group, the p-value from which strings count as random.
 
     Random strings spread evenly, and hardly any ordinary ones lie in the upper half; so in a group with enough strings
-    there, twice the upper half estimates how many are random.
+    there, twice the upper half estimates how many are random, and the level is the lowest one above which at most
+    ``FALSE_SHARE`` of the strings can't be explained by them. Other groups have the level for their length.
     """
     least = {}
     for group, n in counts.items():
-        least[group] = OWN_LEVELS[group % len(LENGTHS)]
-        random = 2 * n[BINS // 2:].sum()
-        for k in range(BINS // 2 if random >= 2 * ENOUGH else 0):
-            if 1 - random * (1 - k / BINS) / n[k:].sum() <= FALSE_SHARE:
-                least[group] = min(least[group], k / BINS)
-                break
+        least[group], random = OWN_LEVELS[group % len(LENGTHS)], 2 * n[-1]
+        if n[-1] >= ENOUGH:
+            above = np.cumsum(n[::-1])[::-1]
+            ordinary = above - random * (1 - np.array(LEVELS)) - 2 * math.sqrt(random)  # less the error of the estimate
+            least[group] = LEVELS[int(np.argmax(ordinary <= FALSE_SHARE * above))]
     return least
 
 
@@ -154,11 +154,11 @@ def scan(docs: DataFrame, folder: str) -> DataFrame:
         find, "doc_id long, base array<struct<start: long, kind: long, end: long>>, "
               "tested array<struct<group: long, p: double, start: long, end: long>>")
     found = write_table(rows, f"{folder}/found")
-    bins = (found.select(F.explode("tested").alias("t")).groupBy("t.group", F.least(F.floor(F.col("t.p") * BINS), F.lit(BINS - 1)).alias("bin"))
-            .count().collect())  # encodings x lengths x bins at most
+    level = sum((F.col("t.p") >= x).cast("int") for x in LEVELS[1:])
+    bins = found.select(F.explode("tested").alias("t")).groupBy("t.group", level.alias("level")).count().collect()  # encodings x lengths x levels at most
     counts: dict[int, np.ndarray] = {}
     for group, k, n in bins:
-        counts.setdefault(group, np.zeros(BINS))[k] = n
+        counts.setdefault(group, np.zeros(len(LEVELS)))[k] = n
     levels = F.create_map(*[F.lit(x) for pair in least_values(counts).items() for x in pair]) if bins else None
     chosen = F.lit(None) if levels is None else F.transform(
         F.filter("tested", lambda t: F.coalesce(t.p >= F.try_element_at(levels, t.group.cast("int")), F.lit(False))),
@@ -173,6 +173,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind.cast("int")), s.start.cast("string"), s.end.cast("string"))), ",")
 
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s.kind == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     found = scan(read_table(spark, root, "documents"), work_path(spark, "secret_scan"))
-    counts = {f"n_{kind}": F.size(F.filter("base", lambda s, k=k: s.kind == k)).cast("long") for k, kind in enumerate(KINDS[:3])}
-    return found.select("doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
