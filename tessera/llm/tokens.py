@@ -20,7 +20,7 @@ WORDS_KEPT = 1_000_000
 # A word with the blank before it, or white space up to the last character before a word.
 _WORD = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Python counts these four as white space, tokenizers don't: texts with them are encoded whole.
-_ODD = re.compile("[\x1c-\x1f]")
+_ODD = "[\x1c-\x1f]"
 # The byte-level split of the tokenizer file, for text in the first 256 code points: letters, digits, other signs.
 _LETTER, _DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
 _PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+")
@@ -35,12 +35,11 @@ def _byte_signs() -> dict[int, str]:
 
 
 class Encoder(dict):
-    """Maps a word to its ids as bytes; ``encode`` gives the ids of a text. Special tokens in a text are plain text."""
+    """Maps a word to its ids as bytes; ``encode`` gives the ids of a text. A special token in a text gets its own id."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
@@ -48,6 +47,8 @@ class Encoder(dict):
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split["add_prefix_space"] and not parts["normalizer"]
                         and parts["model"]["type"] == "BPE" and not parts["model"].get("ignore_merges"))
+        # Texts with these are encoded whole.
+        self.odd = re.compile("|".join([_ODD, *(re.escape(t["content"]) for t in parts.get("added_tokens") or [])]))
         self.signs = _byte_signs()
         self.older: dict[str, bytes] = {}
 
@@ -75,7 +76,7 @@ class Encoder(dict):
         return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> np.ndarray:
-        if self.by_word and not _ODD.search(text):
+        if self.by_word and not self.odd.search(text):
             return np.frombuffer(b"".join(map(self.__getitem__, _WORD.findall(text))), self.dtype)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 

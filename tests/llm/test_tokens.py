@@ -12,7 +12,6 @@ from tessera.llm.tokens import encoder
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     t = Tokenizer.from_file(tokenizer)
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
