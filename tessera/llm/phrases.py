@@ -28,9 +28,11 @@ from tessera.llm.text import Texts, slices
 from tessera.session import work_path
 from tessera.sources.tables import read_table, write_table
 
-#: Words of a shard, which take about 60 bytes each, and the bytes of text that they usually are.
-SHARD_WORDS = 6_000_000
-SHARD_BYTES = 40_000_000
+#: Words of a shard, which take about 15 bytes each, and the bytes of text that they usually are.
+SHARD_WORDS = 4_000_000
+SHARD_BYTES = 25_000_000
+#: Words counted at once when the candidates are known.
+COUNT_WORDS = 250_000
 #: Bits of the candidate filter: 16 MB, however many candidates there are.
 FILTER_BITS = 27
 #: Parts that the filter is made in, and groups that a language's phrases are ranked in first.
@@ -44,19 +46,25 @@ _STOP = re.compile(rb"[.,;:!?\n-\r]")
 _BLANKS = re.compile(rb"[ \t]+")
 
 
+#: Makes the hash of a phrase from those of its words, and the second of the filter's two bits from the first.
+_STEP, _SECOND = 0x9E3779B97F4A7C15, 0x2C1B3C6D
+
+
 class Shard(NamedTuple):
-    """Words one after the other: hash (by language), the piece of text each is in, byte range in ``data``.
+    """Words one after the other: hash (by language), and whether a piece of text begins with them.
 
-    ``first`` has the position of each text's first word, ``langs`` its language.
+    ``first`` has the position of each text's first word, ``langs`` its language. The byte ranges of the words in ``data``
+    are only there where phrases are to be read; elsewhere hashes have 32 bits.
     """
 
     hashes: np.ndarray
-    piece: np.ndarray
+    fresh: np.ndarray
+    first: np.ndarray
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
-    first: np.ndarray
     langs: list[str]
+    n_bytes: int
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Texts]]:
@@ -74,27 +82,32 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Texts
             at = to
 
 
-def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
+def shards(batches: Iterator[pa.RecordBatch], size: int, readable: bool = False) -> Iterator[Shard]:
     """All words of the texts, lower-cased, in shards of about ``size`` words."""
     held: list[Shard] = []
-    words = pieces = n_bytes = 0
+    words = n_bytes = 0
     for langs, texts in _texts(batches):
         data = tx.LOWER[texts.data]
         spans = tx.runs(~_BETWEEN[data], texts.starts)
-        of_lang = np.array([hash_text(x) for x in langs], np.uint64)
-        piece = np.cumsum(_STOPS[data])[spans.start] + spans.doc + pieces if spans.start.size else spans.start
-        held.append(Shard(tx.mix(tx.hash_spans(data, spans) ^ of_lang[spans.doc]), piece, spans.start + n_bytes, spans.end + n_bytes, data,
-                          np.searchsorted(spans.doc, np.arange(len(langs))) + words, langs))
-        words, n_bytes, pieces = words + spans.start.size, n_bytes + data.size, pieces + data.size + len(langs)
+        stops = np.cumsum(_STOPS[data])[spans.start] if spans.start.size else spans.start
+        fresh = np.ones(spans.start.size, bool)
+        fresh[1:] = (stops[1:] != stops[:-1]) | (spans.doc[1:] != spans.doc[:-1])
+        hashes = tx.mix(tx.hash_spans(data, spans) ^ np.array([hash_text(x) for x in langs], np.uint64)[spans.doc])
+        first = np.searchsorted(spans.doc, np.arange(len(langs))) + words
+        text = (spans.start + n_bytes, spans.end + n_bytes, data) if readable else [data[:0]] * 3
+        held.append(Shard(hashes if readable else hashes.astype(np.uint32), fresh, first, *text, langs, data.size))
+        words, n_bytes = words + spans.start.size, n_bytes + data.size
         if words >= size:
             yield _join(held)
-            held, words, pieces, n_bytes = [], 0, 0, 0
+            words = n_bytes = 0
     if held:
         yield _join(held)
 
 
 def _join(held: list[Shard]) -> Shard:
-    return Shard(*[np.concatenate(c) for c in list(zip(*held))[:-1]], [x for s in held for x in s.langs])
+    *arrays, langs, sizes = zip(*held)
+    held.clear()
+    return Shard(*map(np.concatenate, arrays), [x for part in langs for x in part], sum(sizes))
 
 
 def hash_text(value: str) -> int:
@@ -103,63 +116,77 @@ def hash_text(value: str) -> int:
 
 
 def sequences(shard: Shard, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each number of words: the keys of all phrases and where they start.
+    """For each number of words: the hashes of all phrases, and a mask of the words that they start at.
 
     Send back which of them to go on with (booleans). A longer phrase is left out unless both its parts that are one word
-    shorter were.
+    shorter were. The lower 32 bits of a hash depend only on those of the words.
+    """
+    size, number = shard.hashes.size, shard.hashes.dtype.type
+    total, held = shard.hashes.copy(), np.ones(size, bool)
+    for n in range(1, min(longest, size) + 1):
+        if n > 1:
+            last = size - n + 1
+            held[:last] &= held[1:last + 1] & ~shard.fresh[1:last + 1]
+            held[last:] = False
+            total[:last] *= number(_STEP & np.iinfo(number).max)
+            total[:last] += shard.hashes[n - 1:]
+        held[held] = yield n, total[held], held
+
+
+def keys_of(hashes: np.ndarray, n: int) -> np.ndarray:
+    """32-bit keys of phrases of ``n`` words, all bits of which depend on all lower 32 bits of the hashes."""
+    x = hashes.astype(np.uint32)
+    x += np.uint32(n)
+    for shift, factor in ((15, 0x2C1B3C6D), (12, 0x297A2D39), (15, 1)):
+        x ^= x >> np.uint32(shift)
+        x *= np.uint32(factor)
+    return x
+
+
+def frequent_here(shard: Shard, least: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of all phrases with at least ``least`` occurrences in the shard.
+
+    Phrases with the same key count as one, so none is missed, and what is found too much is counted later.
     """
-    at, total = np.arange(shard.hashes.size), shard.hashes
-    for n in range(1, longest + 1):
-        go_on = yield n, tx.mix(total + np.uint64(n)), at
-        held = np.zeros(shard.hashes.size + 1, bool)
-        held[at[go_on]] = True
-        last = at + n
-        more = go_on & held[np.minimum(at + 1, shard.hashes.size)] & (last < shard.hashes.size)
-        at, total = at[more], total[more]
-        within = shard.piece[at] == shard.piece[at + n]
-        at, total = at[within], total[within]
-        total = total * np.uint64(0x9E3779B97F4A7C15) + shard.hashes[at + n]
-
-
-def frequent_here(shard: Shard, least: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of all phrases with at least ``least`` occurrences in the shard."""
-    keys, counts = [], []
     steps, go_on = sequences(shard, longest), None
     while True:
         try:
-            _, held, _ = steps.send(go_on)
+            n, hashes, _ = steps.send(go_on)
         except StopIteration:
-            break
-        ordered = np.sort(held)
-        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if ordered.size else np.zeros(1, int)
-        n = np.diff(edges)
-        keys.append(ordered[edges[:-1]][n >= least])
-        counts.append(n[n >= least])
+            return
+        keys = keys_of(hashes, n)
         marks = np.zeros(1 << 24, bool)  # some rare phrases pass as well, which costs time only
-        marks[keys[-1] >> np.uint64(40)] = True
-        go_on = marks[held >> np.uint64(40)]
-    return np.concatenate(keys), np.concatenate(counts)
+        for part in range(8):
+            some = keys[keys >> np.uint32(29) == part]
+            some.sort()
+            edges = np.flatnonzero(np.append(True, some[1:] != some[:-1])) if some.size else np.zeros(0, int)
+            counts = np.diff(np.append(edges, some.size))
+            found = some[edges[counts >= least]]
+            marks[found >> np.uint32(8)] = True
+            yield found, counts[counts >= least]
+        go_on = marks[keys >> np.uint32(8)]
 
 
 def _candidates(docs: DataFrame, folder: str, support: int, longest: int, n_bytes: int, shard_words: int) -> DataFrame:
     """Keys of all phrases that can have ``support`` occurrences: all that do, and some others."""
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
-            hidden = max(-(-support * shard.data.size // n_bytes) - 1, 0)  # the most that a phrase not reported can have here
-            keys, counts = frequent_here(shard, hidden + 1, longest)
-            yield pa.record_batch({"key": pa.array([None], pa.int64()), "above": [hidden]})
-            for at in range(0, keys.size, 1 << 18):
-                yield pa.record_batch({"key": keys[at:at + (1 << 18)].view(np.int64), "above": counts[at:at + (1 << 18)] - hidden})
+            hidden = max(-(-support * shard.n_bytes // n_bytes) - 1, 0)  # the most that a phrase not reported can have here
+            yield pa.record_batch({"key": pa.array([None], pa.int32()), "above": [hidden]})
+            for keys, counts in frequent_here(shard, hidden + 1, longest):
+                for at in range(0, keys.size, 1 << 17):
+                    yield pa.record_batch({"key": keys[at:at + (1 << 17)].view(np.int32), "above": counts[at:at + (1 << 17)] - hidden})
 
-    sums = write_table(docs.mapInArrow(mine, "key long, above long").groupBy("key").agg(F.sum("above").alias("above")), f"{folder}/local")
+    sums = write_table(docs.mapInArrow(mine, "key int, above long").groupBy("key").agg(F.sum("above").alias("above")), f"{folder}/local")
     hidden = sums.filter("key is null").agg(F.sum("above")).first()[0] or 0
     return sums.filter(F.col("key").isNotNull() & (F.col("above") + hidden >= support)).select("key")
 
 
 def _filter_of(keys: DataFrame) -> Broadcast:
     """Two bits set for each key, in an array of fixed size that is made in parts on the executors."""
-    width = (1 << FILTER_BITS) // PARTS
-    bits = keys.select(F.explode(F.array(*[F.shiftrightunsigned("key", n).bitwiseAND((1 << FILTER_BITS) - 1) for n in (0, 64 - FILTER_BITS)])).alias("bit"))
+    width, drop = (1 << FILTER_BITS) // PARTS, 32 - FILTER_BITS
+    key = F.col("key").cast("long").bitwiseAND(0xFFFFFFFF)
+    bits = keys.select(F.explode(F.array(F.shiftright(key, drop), F.shiftright((key * _SECOND).bitwiseAND(0xFFFFFFFF), drop))).alias("bit"))
 
     def mark(table: pa.Table) -> pa.Table:
         bits = table["bit"].to_numpy()
@@ -176,9 +203,9 @@ def _filter_of(keys: DataFrame) -> Broadcast:
 
 def _passing(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     passing = np.ones(keys.size, bool)
-    for shift in (0, 64 - FILTER_BITS):
-        bit = keys >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)
-        passing &= marks[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1 == 1
+    for x in (keys, keys * np.uint32(_SECOND)):
+        bit = x >> np.uint32(32 - FILTER_BITS)
+        passing &= marks[bit >> np.uint32(3)] >> (7 - (bit & np.uint32(7))).astype(np.uint8) & 1 == 1
     return passing
 
 
@@ -191,12 +218,12 @@ def _count(shard: Shard, marks: np.ndarray, longest: int) -> Iterator[pa.RecordB
     steps, go_on = sequences(shard, longest), None
     while True:
         try:
-            n, keys, at = steps.send(go_on)
+            n, hashes, starts = steps.send(go_on)
         except StopIteration:
             return
-        go_on = _passing(marks, keys)
-        at = at[go_on]
-        _, first, counts = np.unique(keys[go_on], return_index=True, return_counts=True)
+        go_on = _passing(marks, keys_of(hashes, n))
+        at = np.flatnonzero(starts)[go_on]
+        _, first, counts = np.unique(hashes[go_on], return_index=True, return_counts=True)
         for k in range(0, first.size, 1 << 17):
             some = at[first[k:k + (1 << 17)]]
             phrases = [_BLANKS.sub(b" ", held[a:b]) for a, b in zip(shard.start[some].tolist(), shard.end[some + n - 1].tolist())]
@@ -220,7 +247,7 @@ def frequent_phrases(docs: DataFrame, folder: str, support: int = 100, longest:
     marks = _filter_of(_candidates(docs, folder, support, longest, n_bytes, shard_words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_words):
+        for shard in shards(batches, COUNT_WORDS, readable=True):
             yield from _count(shard, marks.value, longest)
 
     counts = docs.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
