@@ -15,7 +15,7 @@ import duckdb
 
 TABLES = ("raw_orders", "customers", "customer_cdc", "products", "rides", "sensors", "sensor_readings",
           "web_requests", "app_log", "job_runs", "billing_usage", "access_audit", "customer", "nation", "region",
-          "holidays", "orders", "lineitem")
+          "holidays", "orders", "lineitem", "table_lineage")
 
 
 def data_root(sf: str = "sf0.01") -> str:
