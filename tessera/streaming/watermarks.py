@@ -82,6 +82,12 @@ def unique_readings(spark: SparkSession, root: str) -> DataFrame:
                          "event_time", "ingest_time", lambda kept: kept.select(*stream.columns))
 
 
+def open_minutes(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Minutes in the folder of ``follow_minutes`` that readings can still reach."""
+    final = spark.read.parquet(f"{folder}/marks").agg(F.max("batch")).first()[0]
+    return None if final is None else spark.read.parquet(_part(folder, "open", final))
+
+
 def follow_minutes(stream: DataFrame, folder: str, delay_seconds: int = sensors.WATERMARK_SECONDS) -> DataFrame:
     """Mean, maximum and count of valid temperatures per sensor and minute, from readings that aren't late.
 
@@ -108,10 +114,9 @@ def follow_minutes(stream: DataFrame, folder: str, delay_seconds: int = sensors.
         write_table(seen.join(newest, "ingest_time", "left_semi").select(*rows.columns).distinct(), _part(folder, "last", batch))
 
     for_each_batch(stream, follow, f"{folder}/checkpoint")
-    final = spark.read.parquet(f"{folder}/marks").agg(F.max("batch")).first()[0]
-    minutes = spark.read.parquet(f"{folder}/closed").drop("batch")
-    if final is not None:
-        minutes = minutes.unionByName(spark.read.parquet(_part(folder, "open", final)))
+    minutes, still_open = spark.read.parquet(f"{folder}/closed").drop("batch"), open_minutes(spark, folder)
+    if still_open is not None:
+        minutes = minutes.unionByName(still_open)
     return minutes.select(*keys, (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
                           (F.col("total") / F.col("reading_count")).alias("avg_temp"), "max_temp", "reading_count")
 
