@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tessera.functions.parsing import initcap_trimmed
 from tessera.operators.ranking import global_row_number, top_k_per_group
 from tessera.plans.orders import SILVER_ORDERS_SQL, load_silver, silver_orders_full
+from tessera.session import work_path
 from tessera.sources.tables import read_table
 
 PAYLOAD_SCHEMA = ("struct<customer_email:string,"
@@ -178,8 +179,9 @@ def order_product_bridge(spark: SparkSession, root: str) -> DataFrame:
 def normalize_order_entities(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Third normal form of flat orders: e-mail and item entities, and orders pointing at their e-mail.
 
-    Returns the order entity; with ``out_dir`` the e-mail and item entities are written beside it.
+    Returns the order entity. The e-mail and item entities are written to ``out_dir``, a new work folder if not given.
     """
+    out_dir = out_dir or work_path(spark, "order_entities")
     orders = silver_with_payload(spark, root)
     items = build_items(orders)
     emails = items.select(F.col("customer_email").alias("email")).filter(F.col("email").isNotNull()).distinct()
@@ -189,10 +191,8 @@ def normalize_order_entities(spark: SparkSession, root: str, out_dir: str | None
               .join(order_email, "order_id", "left")
               .join(email_dim, "email", "left")
               .select("order_id", "customer_id", "email_id", "order_date", "amount"))
-    if out_dir:
-        email_dim.write.mode("overwrite").parquet(f"{out_dir}/email")
-        items.select("order_id", "item_pos", "product_id", "quantity", "unit_price").write.mode(
-            "overwrite").parquet(f"{out_dir}/order_item")
+    email_dim.write.mode("overwrite").parquet(f"{out_dir}/email")
+    items.select("order_id", "item_pos", "product_id", "quantity", "unit_price").write.mode("overwrite").parquet(f"{out_dir}/order_item")
     return result
 
 

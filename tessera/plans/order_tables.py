@@ -118,7 +118,7 @@ def orders_backfill_range(spark: SparkSession, root: str, start: str = "2024-03-
 def append_evolving(target_path: str, rows: DataFrame, mode: str) -> DataFrame:
     """Append ``rows`` to the Parquet table at ``target_path`` by column name.
 
-    ``strict`` raises when the columns differ and writes nothing; ``merge`` appends and reads back with the
+    ``strict`` raises when the columns or their types differ and writes nothing; ``merge`` appends and reads back with the
     union of both schemas (missing values NULL); ``overwrite`` replaces the table with ``rows``.
     """
     spark = rows.sparkSession
@@ -126,6 +126,8 @@ def append_evolving(target_path: str, rows: DataFrame, mode: str) -> DataFrame:
     if mode == "strict":
         if set(current.columns) != set(rows.columns):
             raise SchemaMismatchError(f"columns differ: {sorted(set(current.columns) ^ set(rows.columns))}")
+        if changed := sorted(set(rows.dtypes) - set(current.dtypes)):
+            raise SchemaMismatchError(f"types differ: {changed}")
         rows.select(*current.columns).write.mode("append").parquet(target_path)
     elif mode == "merge":
         rows.write.mode("append").parquet(target_path)
