@@ -9,10 +9,6 @@ from tessera.session import work_path
 from tessera.sources.tables import read_table, write_table
 
 
-def _changed(before: DataFrame, after: DataFrame, keys: list[str]) -> bool:
-    return not after.exceptAll(before.select(*after.columns)).isEmpty()
-
-
 def circles(tables: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     """table_name and group_name: tables that are built from each other share the group of the first one's name.
 
@@ -20,7 +16,6 @@ def circles(tables: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     group: all open tables with that name from which it can be reached again. Groups that are found are closed, and so
     the number of rounds is at most the longest chain of groups whose names fall along it.
     """
-    spark = tables.sparkSession
     step, found = 0, None
 
     def spread(start: DataFrame, links: DataFrame, least: bool) -> DataFrame:
@@ -32,7 +27,7 @@ def circles(tables: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
                 moved = moved.join(colours.select("table_name", F.col("label").alias("own")), "table_name").filter("label = own").drop("own")
             step += 1
             now = write_table(start.unionByName(moved).groupBy("table_name").agg(F.min("label").alias("label")), f"{folder}/labels-{step}")
-            if not _changed(start, now, ["table_name"]):
+            if now.exceptAll(start.select(*now.columns)).isEmpty():
                 return now
             start = now
 
