@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import clean_lower, clean_upper, digits_id, parse_timestamp, plain_decimal
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.quality import DROP, FAIL, WARN, Rule, RuleViolation, rule_report, split_quarantine
+from tessera.operators.quality import (DROP, FAIL, WARN, Rule, RuleViolation, enforce_fail_rules, rule_report, split_quarantine,
+                                       write_by_rules)
 from tessera.session import work_path
 from tessera.sources.tables import read_table, write_table
 
@@ -83,8 +84,7 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_silver_clean(spark: SparkSession, root: str) -> DataFrame:
     """Typed, validated, deduplicated silver orders, written with the quarantine and the rule counts."""
-    paths = write_silver_orders(spark, root, work_path(spark, "orders_silver_clean"))
-    return spark.read.parquet(paths["silver_orders"])
+    return write_silver_orders(spark, root, work_path(spark, "orders_silver_clean"))["silver_orders"]
 
 
 def build_gold_daily_revenue(silver: DataFrame) -> DataFrame:
@@ -109,51 +109,43 @@ def gold_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_expectations_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts per named order rule over typed bronze rows (before dedup, repeats counted)."""
-    typed = typed_orders(read_table(spark, root, "raw_orders"))
-    return rule_report(typed, expectation_rules())
+    """Write silver orders unless a fail rule breaks, and return the counts per rule either way (before dedup, repeats counted)."""
+    raw = read_table(spark, root, "raw_orders")
+    try:
+        enforce_fail_rules(typed_orders(raw), expectation_rules())
+    except RuleViolation:
+        return rule_report(typed_orders(raw), expectation_rules())
+    return write_checked_orders(raw, work_path(spark, "order_expectations"))["rule_metrics"]
 
 
 def order_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the good rows and the dead letters; return the latter: raw order columns and the broken rules."""
     raw = read_table(spark, root, "raw_orders")
-    typed = raw.select(
-        "*",
-        digits_id("order_id").alias("t_order_id"),
-        plain_decimal("amount").alias("t_amount"),
-        clean_upper("region").alias("t_region"),
-    )
     rules = [
-        Rule("valid_order_id", F.col("t_order_id") > 0),
-        Rule("positive_amount", F.col("t_amount") > 0),
-        Rule("valid_region", F.col("t_region").isin(*REGIONS)),
+        Rule("valid_order_id", digits_id("order_id") > 0),
+        Rule("positive_amount", plain_decimal("amount") > 0),
+        Rule("valid_region", clean_upper("region").isin(*REGIONS)),
     ]
-    good, bad = split_quarantine(typed, rules)
-    columns = ["order_id", "customer_id", "amount", "region", "status", "order_timestamp", "_ingested_at"]
-    out = work_path(spark, "order_quarantine")
-    write_table(good.select(*raw.columns), f"{out}/good")
-    return write_table(bad.select(*columns, "broken_rules"), f"{out}/dead_letters")
+    _, dead_letters, _ = write_by_rules(raw, rules, work_path(spark, "order_quarantine"))
+    return dead_letters.select("order_id", "customer_id", "amount", "region", "status", "order_timestamp", "_ingested_at", "broken_rules")
+
+
+def write_checked_orders(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write silver orders, dropped rows and counts per rule below the new folder ``folder``, in one pass over the raw rows."""
+    good, quarantine, metrics = write_by_rules(typed_orders(raw), expectation_rules(), folder, only_dropped=("payload", "raw_order_id"))
+    silver = latest_per_key(good, ["order_id"], ["_ingested_at", "_source_file"]).select(*SILVER_COLUMNS)
+    return {"rule_metrics": metrics, "quarantine": quarantine, "silver_orders": write_table(silver, f"{folder}/silver_orders")}
 
 
-def write_silver_orders(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Production silver job: rule metrics, quarantine and silver table, written under ``out_dir``.
+def write_silver_orders(spark: SparkSession, root: str, folder: str) -> dict[str, DataFrame]:
+    """The silver job: ``write_checked_orders``, unless ``order_id`` is NULL in every row (a schema breach of the landed files).
 
-    Stops before any write when ``order_id`` is NULL in every row (a schema breach of the landed files).
-    Returns the written paths.
+    Single rows without one are dropped and counted, as they don't keep the others from being right.
     """
     raw = read_table(spark, root, "raw_orders")
-    typed = typed_orders(raw)
-    report = rule_report(typed, expectation_rules())
-    counts = {r["rule"]: (r["total"], r["failed"]) for r in report.collect()}
-    total, missing = counts["no_schema_breach"]
-    if total == 0 or missing == total:
+    if raw.select("order_id").filter(F.col("order_id").isNotNull()).isEmpty():
         raise RuleViolation("order_id is NULL in every landed row; nothing written")
-    paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("rule_metrics", "quarantine", "silver_orders")}
-    report.write.mode("overwrite").parquet(paths["rule_metrics"])
-    _, bad = split_quarantine(typed.drop("raw_order_id"), drop_rules())
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
-    silver_orders(raw).write.mode("overwrite").parquet(paths["silver_orders"])
-    return paths
+    return write_checked_orders(raw, folder)
 
 
 def publish_gold_daily_revenue(gold: DataFrame, path: str) -> None:
