@@ -2,7 +2,7 @@
 
 A streaming source advances its watermark to the greatest event time seen so far, minus a delay; rows behind
 it are late. These operators give that result for a whole table at once: the running maximum is a
-distributed cumulative maximum over ingest minutes, and the per-key dedup state is a small fold per key.
+distributed cumulative maximum over ingest times, and the per-key dedup state is a small fold per key.
 """
 
 from __future__ import annotations
@@ -16,20 +16,19 @@ def with_watermark_before(df: DataFrame, event_ts: str = "event_timestamp", inge
                           name: str = "__wm") -> DataFrame:
     """Add ``name`` = greatest ``event_ts`` among rows ingested strictly before each row (NULL for the first).
 
-    A running maximum over the global ingest order, computed without a global window: per-minute maxima get
-    a cumulative maximum over minutes (one row per minute of the ingest span), and rows of the same minute
-    add the maximum of the rows before them in that minute.
+    A running maximum over the global ingest order, computed without a global window. Rows are first reduced to the greatest
+    event time of each ingest time, so that a large load that arrives at once becomes few rows. A cumulative maximum
+    over minutes (one row per minute of the ingest span) then adds to that over the ingest times within each minute.
+    Rows without an ingest time have none before them.
     """
     t = F.unix_micros(F.col(ingest_ts))
-    framed = df.withColumn("__it", t).withColumn("__im", F.floor(F.col("__it") / F.lit(60_000_000)))
-    per_minute = framed.groupBy("__im").agg(F.max(event_ts).alias("__mmax"))
-    carry = per_minute.select("__im", F.max("__mmax").over(
+    times = df.groupBy(t.alias("__it")).agg(F.max(event_ts).alias("__tmax")).filter("__it IS NOT NULL")
+    times = times.withColumn("__im", F.floor(F.col("__it") / F.lit(60_000_000)))
+    carry = times.groupBy("__im").agg(F.max("__tmax").alias("__mmax")).select("__im", F.max("__mmax").over(
         Window.orderBy("__im").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
-    within = Window.partitionBy("__im").orderBy("__it").rangeBetween(Window.unboundedPreceding, -1)
-    framed = framed.withColumn("__within", F.max(event_ts).over(within))
-    return (framed.join(carry, "__im", "left")
-            .withColumn(name, F.greatest("__within", "__carry"))
-            .drop("__it", "__im", "__within", "__carry"))
+    within = F.max("__tmax").over(Window.partitionBy("__im").orderBy("__it").rowsBetween(Window.unboundedPreceding, -1))
+    before = times.withColumn("__within", within).join(carry, "__im").select("__it", F.greatest("__within", "__carry").alias(name))
+    return df.withColumn("__it", t).join(before, "__it", "left").drop("__it")
 
 
 def drop_late(df: DataFrame, delay_seconds: int, event_ts: str = "event_timestamp", ingest_ts: str = "_ingested_at",
