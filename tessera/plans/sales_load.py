@@ -1,15 +1,18 @@
 """The monthly sales load: bronze, silver and gold orders kept up to date run by run, with a log of all runs.
 
 Stored tables never change in place. Each run writes its own folder in every table and its log entry last, so a run
-that was stopped adds nothing to the tables of the last logged run, and the next call starts with it again.
+that was stopped adds nothing to the tables of the last logged run, and the next call starts with it again. Silver orders
+lie apart by month of order, and a run writes only the months in which an order changed: its cost follows what landed,
+not all that was ever loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.quality import split_quarantine
 from tessera.plans.order_items import parse_payload
@@ -42,6 +45,23 @@ def _run_folder(folder: str, table: str, month: dt.date) -> str:
     return f"{folder}/{table}/run_month={month}"
 
 
+def _order_month() -> Column:
+    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none"))
+
+
+def silver_after(spark: SparkSession, folder: str, month: dt.date, order_months: list[str] | None = None) -> DataFrame:
+    """Silver orders after the run of ``month``: each month of orders as the last run that touched it left it.
+
+    With ``order_months``, only orders of those months. Files of other months, and of replaced states, aren't read.
+    """
+    states = spark.read.parquet(f"{folder}/silver_months").filter(F.col("run_month") <= F.lit(month)).groupBy("order_month").agg(F.max("run_month").alias("run"))
+    current = [f"{s.run}/{s.order_month}" for s in states.collect() if order_months is None or s.order_month in order_months]
+    columns = spark.read.parquet(_run_folder(folder, "updates", month)).schema
+    stored = spark.read.schema(T.StructType([*columns, T.StructField("order_month", T.StringType()), T.StructField("run_month", T.DateType())]))
+    rows = stored.parquet(f"{folder}/silver").filter(F.concat_ws("/", F.col("run_month").cast("string"), "order_month").isin(current))
+    return rows.select(*columns.names)
+
+
 def gold_after(spark: SparkSession, folder: str, month: dt.date) -> DataFrame:
     """The gold table after the run of ``month``: each date as the last run that touched it left it."""
     latest = spark.read.parquet(f"{folder}/gold_dates").filter(F.col("run_month") <= F.lit(month)).groupBy("report_date").agg(F.max("run_month").alias("run_month"))
@@ -56,18 +76,22 @@ def load_month(landed: DataFrame, folder: str, month: dt.date, previous: dt.date
     quarantine = write_table(bad, _run_folder(folder, "quarantine", month))
     new = write_table(winning_copies(good.drop("payload")), _run_folder(folder, "updates", month))
 
-    old = new.limit(0) if previous is None else spark.read.schema(new.schema).parquet(_run_folder(folder, "silver", previous))
-    silver = write_table(winning_copies(old.unionByName(new)), _run_folder(folder, "silver", month))
-    replaced = old.join(new.select("order_id"), "order_id", "left_semi")
+    old = new.limit(0) if previous is None else silver_after(spark, folder, previous)
+    replaced = write_table(old.join(new.select("order_id"), "order_id", "left_semi").select("order_date"), _run_folder(folder, "replaced", month))
+    changed = new.select("order_date").unionByName(replaced).distinct()
+    months = write_table(changed.select(_order_month().alias("order_month")).distinct(), _run_folder(folder, "silver_months", month))
+    touched_months = [m.order_month for m in months.collect()]
+    touched = old if previous is None else silver_after(spark, folder, previous, touched_months)
+    merged = winning_copies(touched.unionByName(new)).withColumn("order_month", _order_month()).hint("rebalance", "order_month")
+    merged.write.mode("overwrite").partitionBy("order_month").parquet(_run_folder(folder, "silver", month))
 
-    dates = new.select("order_date").unionByName(replaced.select("order_date")).dropna().distinct()
-    dates = write_table(dates.withColumnRenamed("order_date", "report_date"), _run_folder(folder, "gold_dates", month))
-    changed = silver.join(dates, silver["order_date"] == dates["report_date"], "left_semi")
-    write_table(build_gold_daily_revenue(changed), _run_folder(folder, "gold", month))
+    dates = write_table(changed.dropna().withColumnRenamed("order_date", "report_date"), _run_folder(folder, "gold_dates", month))
+    current = silver_after(spark, folder, month, touched_months)
+    write_table(build_gold_daily_revenue(current.join(dates, current["order_date"] == dates["report_date"], "left_semi")), _run_folder(folder, "gold", month))
 
     updated = replaced.count()
     revenue = gold_after(spark, folder, month).agg(F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(22,2)")).first()[0]
-    entry = (month, bronze.count(), quarantine.count(), new.count() - updated, updated, silver.count(), revenue)
+    entry = (month, bronze.count(), quarantine.count(), new.count() - updated, updated, silver_after(spark, folder, month).count(), revenue)
     write_table(spark.createDataFrame([entry], LOG_SCHEMA), f"{folder}/log/run={month}")
 
 
