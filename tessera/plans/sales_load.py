@@ -49,17 +49,17 @@ def _order_month() -> Column:
     return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("none"))
 
 
-def silver_after(spark: SparkSession, folder: str, month: dt.date, order_months: list[str] | None = None) -> DataFrame:
+def silver_after(spark: SparkSession, folder: str, month: dt.date) -> DataFrame:
     """Silver orders after the run of ``month``: each month of orders as the last run that touched it left it.
 
-    With ``order_months``, only orders of those months. Files of other months, and of replaced states, aren't read.
+    Replaced states aren't read, nor, under a filter by ``order_month``, files of other months.
     """
     states = spark.read.parquet(f"{folder}/silver_months").filter(F.col("run_month") <= F.lit(month)).groupBy("order_month").agg(F.max("run_month").alias("run"))
-    current = [f"{s.run}/{s.order_month}" for s in states.collect() if order_months is None or s.order_month in order_months]
+    current = [f"{s.run}/{s.order_month}" for s in states.collect()]
     columns = spark.read.parquet(_run_folder(folder, "updates", month)).schema
     stored = spark.read.schema(T.StructType([*columns, T.StructField("order_month", T.StringType()), T.StructField("run_month", T.DateType())]))
     rows = stored.parquet(f"{folder}/silver").filter(F.concat_ws("/", F.col("run_month").cast("string"), "order_month").isin(current))
-    return rows.select(*columns.names)
+    return rows.drop("run_month")
 
 
 def gold_after(spark: SparkSession, folder: str, month: dt.date) -> DataFrame:
@@ -76,22 +76,23 @@ def load_month(landed: DataFrame, folder: str, month: dt.date, previous: dt.date
     quarantine = write_table(bad, _run_folder(folder, "quarantine", month))
     new = write_table(winning_copies(good.drop("payload")), _run_folder(folder, "updates", month))
 
+    new = new.withColumn("order_month", _order_month())
     old = new.limit(0) if previous is None else silver_after(spark, folder, previous)
-    replaced = write_table(old.join(new.select("order_id"), "order_id", "left_semi").select("order_date"), _run_folder(folder, "replaced", month))
-    changed = new.select("order_date").unionByName(replaced).distinct()
-    months = write_table(changed.select(_order_month().alias("order_month")).distinct(), _run_folder(folder, "silver_months", month))
-    touched_months = [m.order_month for m in months.collect()]
-    touched = old if previous is None else silver_after(spark, folder, previous, touched_months)
-    merged = winning_copies(touched.unionByName(new)).withColumn("order_month", _order_month()).hint("rebalance", "order_month")
+    replaced = write_table(old.join(new.select("order_id"), "order_id", "left_semi").select("order_date", "order_month"), _run_folder(folder, "replaced", month))
+    changed = new.select("order_date", "order_month").unionByName(replaced).distinct()
+    months = write_table(changed.select("order_month").distinct(), _run_folder(folder, "silver_months", month))
+    touched = F.col("order_month").isin([m.order_month for m in months.collect()])
+    merged = winning_copies(old.filter(touched).unionByName(new)).withColumn("order_month", _order_month()).hint("rebalance", "order_month")
     merged.write.mode("overwrite").partitionBy("order_month").parquet(_run_folder(folder, "silver", month))
+    silver = silver_after(spark, folder, month)
 
-    dates = write_table(changed.dropna().withColumnRenamed("order_date", "report_date"), _run_folder(folder, "gold_dates", month))
-    current = silver_after(spark, folder, month, touched_months)
-    write_table(build_gold_daily_revenue(current.join(dates, current["order_date"] == dates["report_date"], "left_semi")), _run_folder(folder, "gold", month))
+    dates = write_table(changed.select(F.col("order_date").alias("report_date")).dropna(), _run_folder(folder, "gold_dates", month))
+    current = silver.filter(touched).join(dates, silver["order_date"] == dates["report_date"], "left_semi")
+    write_table(build_gold_daily_revenue(current), _run_folder(folder, "gold", month))
 
     updated = replaced.count()
     revenue = gold_after(spark, folder, month).agg(F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(22,2)")).first()[0]
-    entry = (month, bronze.count(), quarantine.count(), new.count() - updated, updated, silver_after(spark, folder, month).count(), revenue)
+    entry = (month, bronze.count(), quarantine.count(), new.count() - updated, updated, silver.count(), revenue)
     write_table(spark.createDataFrame([entry], LOG_SCHEMA), f"{folder}/log/run={month}")
 
 

@@ -11,7 +11,7 @@ from tests.oracle import assert_matches_sql
 
 
 def _same(left, right):
-    right = right.select(*left.columns)
+    left = left.select(*right.columns)
     assert left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
 
 
