@@ -40,8 +40,3 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     packed = F.struct(*[c.alias(n) for c, n in zip(order_cols, names)], *[F.col(c) for c in rest])
     out = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
     return out.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in rest])
-
-
-def deduplicate(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows, or an arbitrary row per key. Use ``latest_per_key`` when payloads differ."""
-    return df.dropDuplicates(list(keys)) if keys else df.distinct()

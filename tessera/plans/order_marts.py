@@ -13,7 +13,7 @@ from tessera.functions.udfs import (TIER_BOUNDS, TIER_DEFAULT, register_value_ti
                                    value_tier_udf, value_tier_vectorized, with_value_tier_batches)
 from tessera.operators.ranking import sort_page, top_k_per_group
 from tessera.operators.sequence import with_previous, with_running_sums
-from tessera.operators.skew import aggregate_null_split, join_hot_keys, key_skew
+from tessera.operators.skew import aggregate_null_split, aggregate_salted, join_hot_keys, join_salted, key_skew
 from tessera.plans.orders import (GOLD_DAILY_REVENUE_CTE, SILVER_ORDERS_SQL, build_gold_daily_revenue,
                                   load_silver, silver_orders)
 from tessera.sources.tables import read_table
@@ -130,13 +130,17 @@ FROM k WHERE row_count * 100 > 5 * (SELECT count(*) FROM raw_orders)
 """
 
 
-def customer_revenue_skew_safe(spark: SparkSession, root: str) -> DataFrame:
+def customer_revenue_skew_safe(spark: SparkSession, root: str, salts: int | None = None) -> DataFrame:
     """Revenue and orders per customer, NULL customers reported as 'UNKNOWN'.
 
     Sums and counts are combined map-side before the shuffle, so a hot customer sends one partial row
-    per task; NULL keys are aggregated on their own branch.
+    per task; NULL keys are aggregated on their own branch. With ``salts``, each customer is first summed in that many parts.
     """
     silver = load_silver(spark, root)
+    if salts:
+        keyed = silver.withColumn("customer_key", F.coalesce(F.col("customer_id").cast("string"), F.lit("UNKNOWN")))
+        sums = aggregate_salted(keyed, ["customer_key"], {"revenue": ("sum", "amount"), "orders": ("count", "*")}, salts, ["order_id"])
+        return sums.withColumn("revenue", F.col("revenue").cast("decimal(22,2)"))
     return aggregate_null_split(silver, "customer_id",
                                 [F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("orders")],
                                 name="customer_key")
@@ -150,11 +154,16 @@ FROM silver GROUP BY 1
 """)
 
 
-def orders_customers_skew_join(spark: SparkSession, root: str, min_pct: float = 5) -> DataFrame:
-    """Every silver order with its customer's city and tier; the hot customer joins a broadcast slice."""
+def orders_customers_skew_join(spark: SparkSession, root: str, min_pct: float = 5, salts: int | None = None) -> DataFrame:
+    """Every silver order with its customer's city and tier; the hot customer joins a broadcast slice.
+
+    With ``salts``, every customer's orders are dealt over that many parts instead, which needs no count of keys first but
+    copies the customers once per part.
+    """
     silver = load_silver(spark, root).select("order_id", "customer_id", "amount")
     customers = read_table(spark, root, "customers").select("customer_id", "city", "loyalty_tier")
-    joined = join_hot_keys(silver, customers, "customer_id", "left", min_pct)
+    joined = (join_salted(silver, customers, "customer_id", salts, "left") if salts
+              else join_hot_keys(silver, customers, "customer_id", "left", min_pct))
     return joined.select("order_id", "customer_id", "amount", "city", "loyalty_tier")
 
 

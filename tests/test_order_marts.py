@@ -80,3 +80,10 @@ def test_approx_buyers_close_to_exact(spark, root):
     errs = [abs(r["approx_buyers"] - r["exact_buyers"]) / max(r["exact_buyers"], 1) for r in rows]
     assert max(errs) <= 0.10
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+@pytest.mark.parametrize("fn, sql", [(m.customer_revenue_skew_safe, m.CUSTOMER_REVENUE_SKEW_SAFE_SQL),
+                                     (m.orders_customers_skew_join, m.ORDERS_CUSTOMERS_SKEW_JOIN_SQL)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_salted_forms_match_sql(spark, data_root, fn, sql, folder):
+    assert assert_matches_sql(fn(spark, data_root(folder), salts=7), sql, data_root(folder)) > 0
