@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.web import (ERROR_WORD, country_code, log_level, log_reason, log_service, log_timestamp,
                                    page_path, page_section)
 from tessera.operators.ranking import top_k_per_group, top_k_with_ties
+from tessera.operators.relational import explode_list_cell
 from tessera.operators.sequence import with_previous, with_session_start
 from tessera.session import work_path
 from tessera.sources.tables import read_table, write_table
@@ -118,6 +119,27 @@ SELECT page, requests FROM c WHERE requests >= (SELECT min(requests) FROM (SELEC
 """
 
 
+def link_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and known users per page section and link parameter, such as 'ref'; shows where tagged links lead.
+
+    A request counts once per parameter name, however often its address repeats it.
+    """
+    tagged = unique_requests(spark, root).select("request_id", "user_id", page_section("page").alias("section"),
+                                                 F.get(F.split("page", r"\?", 2), F.lit(1)).alias("query"))
+    items = explode_list_cell(tagged.filter("query IS NOT NULL"), "query", "&")
+    names = items.select("request_id", "user_id", "section", F.lower(F.split("query", "=", 2).getItem(0)).alias("parameter")).distinct()
+    return names.groupBy("section", "parameter").agg(F.count("*").alias("requests"), F.count_distinct("user_id").alias("users"))
+
+
+LINK_PARAMETERS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM web_requests),
+p AS (SELECT DISTINCT request_id, user_id, {_SECTION_SQL} AS section, trim(unnest(string_split(substr(page, strpos(page, '?') + 1), '&'))) AS item
+      FROM r WHERE strpos(page, '?') > 0),
+n AS (SELECT DISTINCT request_id, user_id, section, lower(string_split(item, '=')[1]) AS parameter FROM p WHERE item <> '')
+SELECT section, parameter, count(*) AS requests, count(DISTINCT user_id) AS users FROM n GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- sessions and alerts
 
 def web_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

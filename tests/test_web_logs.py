@@ -8,6 +8,7 @@ CASES = [
     (w.recent_pages_per_user, w.RECENT_PAGES_PER_USER_SQL),
     (w.web_hourly_stats, w.WEB_HOURLY_STATS_SQL),
     (w.top_pages, w.TOP_PAGES_SQL),
+    (w.link_parameters, w.LINK_PARAMETERS_SQL),
     (w.web_sessions, w.WEB_SESSIONS_SQL),
     (w.country_switch_alerts, w.COUNTRY_SWITCH_ALERTS_SQL),
     (w.web_error_rate_alerts, w.WEB_ERROR_RATE_ALERTS_SQL),
