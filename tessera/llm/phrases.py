@@ -35,7 +35,9 @@ SHARD_BYTES = 25_000_000
 COUNT_WORDS = 250_000
 #: Bits of the candidate filter: 16 MB, however many candidates there are.
 FILTER_BITS = 27
-#: Parts that the filter is made in, and groups that a language's phrases are ranked in first.
+#: First bits of a phrase's key, which name the range that its counts are added up in.
+RANGE_BITS = 10
+#: Groups that a language's phrases are ranked in first.
 PARTS = 64
 
 _STOPS = np.zeros(256, bool)
@@ -167,44 +169,72 @@ def frequent_here(shard: Shard, least: int, longest: int) -> Iterator[tuple[np.n
         go_on = marks[keys >> np.uint32(8)]
 
 
-def _candidates(docs: DataFrame, folder: str, support: int, longest: int, n_bytes: int, shard_words: int) -> DataFrame:
-    """Keys of all phrases that can have ``support`` occurrences: all that do, and some others."""
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_words):
-            hidden = max(-(-support * shard.n_bytes // n_bytes) - 1, 0)  # the most that a phrase not reported can have here
-            yield pa.record_batch({"key": pa.array([None], pa.int32()), "above": [hidden]})
-            for keys, counts in frequent_here(shard, hidden + 1, longest):
-                for at in range(0, keys.size, 1 << 17):
-                    yield pa.record_batch({"key": keys[at:at + (1 << 17)].view(np.int32), "above": counts[at:at + (1 << 17)] - hidden})
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with the bytes of each place side by side: small where the numbers are."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8).reshape(4, size).T.copy().view(np.uint32).ravel()
+
 
-    sums = write_table(docs.mapInArrow(mine, "key int, above long").groupBy("key").agg(F.sum("above").alias("above")), f"{folder}/local")
-    hidden = sums.filter("key is null").agg(F.sum("above")).first()[0] or 0
-    return sums.filter(F.col("key").isNotNull() & (F.col("above") + hidden >= support)).select("key")
+def _reports(keys: np.ndarray, above: np.ndarray) -> pa.RecordBatch:
+    """A row for each range with keys: the gaps between its sorted keys, and by how much each count exceeds what can be hidden."""
+    ranges, first = np.unique(keys >> np.uint32(32 - RANGE_BITS), return_index=True)
+    gaps = np.diff(keys, prepend=np.uint32(0))
+    gaps[first] = keys[first]
+    bounds = list(zip(first.tolist(), [*first[1:].tolist(), keys.size]))
+    return pa.record_batch({"range": ranges.astype(np.int32), "hidden": np.zeros(ranges.size, np.int64), "size": pa.array([b - a for a, b in bounds], pa.int32()),
+                            "gaps": pa.array([_packed(gaps[a:b]) for a, b in bounds], pa.binary()),
+                            "above": pa.array([_packed(above[a:b].astype(np.uint32)) for a, b in bounds], pa.binary())})
 
 
-def _filter_of(keys: DataFrame) -> Broadcast:
-    """Two bits set for each key, in an array of fixed size that is made in parts on the executors."""
-    width, drop = (1 << FILTER_BITS) // PARTS, 32 - FILTER_BITS
-    key = F.col("key").cast("long").bitwiseAND(0xFFFFFFFF)
-    bits = keys.select(F.explode(F.array(F.shiftright(key, drop), F.shiftright((key * _SECOND).bitwiseAND(0xFFFFFFFF), drop))).alias("bit"))
+def _bits(keys: np.ndarray) -> list[np.ndarray]:
+    """The two bits of each key in the filter, in which every range of keys has a part of its own."""
+    width = FILTER_BITS - RANGE_BITS
+    part = keys >> np.uint32(32 - RANGE_BITS) << np.uint32(width)
+    return [part | x << np.uint32(RANGE_BITS) >> np.uint32(32 - width) for x in (keys, keys * np.uint32(_SECOND))]
 
-    def mark(table: pa.Table) -> pa.Table:
-        bits = table["bit"].to_numpy()
-        held = np.zeros(width, bool)
-        held[bits % width] = True
-        return pa.table({"part": [int(bits[0]) // width], "marks": [np.packbits(held).tobytes()]})
 
-    made = np.zeros((PARTS, width // 8), np.uint8)
-    parts = bits.distinct().groupBy(F.floor(F.col("bit") / width).alias("part")).applyInArrow(mark, "part long, marks binary")
-    for part, marks in parts.collect():  # PARTS rows, 16 MB together
-        made[part] = np.frombuffer(marks, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(made.ravel())
+def _candidates(docs: DataFrame, support: int, longest: int, n_bytes: int, shard_words: int) -> Broadcast:
+    """A filter that all phrases with ``support`` occurrences pass, and some others.
+
+    Shards send sorted keys and counts by range, packed to two or three bytes a phrase. However many shards there are,
+    a range is added up in an array of fixed size and leaves only its part of the filter.
+    """
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches, shard_words):
+            hidden = max(-(-support * shard.n_bytes // n_bytes) - 1, 0)  # the most that a phrase not reported can have here
+            if hidden:
+                zeros, none = np.zeros(1 << RANGE_BITS, np.int32), pa.array([b""] * (1 << RANGE_BITS), pa.binary())
+                yield pa.record_batch({"range": np.arange(zeros.size, dtype=np.int32), "hidden": zeros + np.int64(hidden), "size": zeros, "gaps": none, "above": none})
+            for keys, counts in frequent_here(shard, hidden + 1, longest):
+                if keys.size:
+                    yield _reports(keys, counts - hidden)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, hidden, number = np.zeros(1 << 32 - RANGE_BITS, np.int64), 0, 0
+        for batch in batches:
+            for number, more, size, gaps, above in zip(*(batch[c].to_pylist() for c in ("range", "hidden", "size", "gaps", "above"))):
+                hidden += more
+                if size:
+                    sums[np.cumsum(_unpacked(gaps, size), dtype=np.uint32) & np.uint32(sums.size - 1)] += _unpacked(above, size)
+        keys = np.flatnonzero((sums > 0) & (sums >= support - hidden)).astype(np.uint32) | np.uint32(number << 32 - RANGE_BITS)
+        marks = np.zeros(1 << FILTER_BITS - RANGE_BITS, bool)
+        for bits in _bits(keys):
+            marks[bits & np.uint32(marks.size - 1)] = True
+        yield pa.record_batch({"range": pa.array([number], pa.int32()), "marks": [np.packbits(marks).tobytes()]})
+
+    made = np.zeros((1 << RANGE_BITS, 1 << FILTER_BITS - RANGE_BITS - 3), np.uint8)
+    reports = docs.mapInArrow(mine, "range int, hidden long, size int, gaps binary, above binary")
+    for number, marks in reports.groupBy("range").applyInArrow(add_up, "range int, marks binary").collect():  # one row a range, 16 MB together
+        made[number] = np.frombuffer(marks, np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(made.ravel())
 
 
 def _passing(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     passing = np.ones(keys.size, bool)
-    for x in (keys, keys * np.uint32(_SECOND)):
-        bit = x >> np.uint32(32 - FILTER_BITS)
+    for bit in _bits(keys):
         passing &= marks[bit >> np.uint32(3)] >> (7 - (bit & np.uint32(7))).astype(np.uint8) & 1 == 1
     return passing
 
@@ -238,13 +268,13 @@ def frequent_phrases(docs: DataFrame, folder: str, support: int = 100, longest:
     Words are separated by blanks and tabs, A-Z is lower-cased, and phrases don't reach over a stop (.,;:!?) or a line's
     end. Overlapping occurrences count. A null language is ``und``, a null text has no words. A row with the phrase ""
     holds the number of all words of a language. The longest stretch of text without a stop is the largest unit held
-    in memory. Steps are stored in ``folder``, a new folder that all executors reach.
+    in memory. The result is stored in ``folder``, a new folder that all executors reach.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).filter("text is not null")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     # Many small partitions would make many small shards, which rule out little.
     docs = docs.coalesce(max(-(-n_bytes // SHARD_BYTES), min(docs.sparkSession.sparkContext.defaultParallelism, support // 4), 1))
-    marks = _filter_of(_candidates(docs, folder, support, longest, n_bytes, shard_words))
+    marks = _candidates(docs, support, longest, n_bytes, shard_words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, COUNT_WORDS, readable=True):
