@@ -44,14 +44,14 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO
     it is a copy of other pages, and which copy to keep is for the removal of near duplicates to decide.
     """
     found = boilerplate(docs, site, ratio, least_pages).select(F.col("site").alias("__site"), F.col("dropped").alias("__dropped"))
-    kept = F.array_join(F.filter(_lines(F.col("text")), lambda s: ~F.array_contains("__dropped", _key(s))), "\n")
-    clean = F.when(F.col("__dropped").isNotNull() & (F.trim(kept) != ""), kept).otherwise(F.col("text"))
+    kept = F.array_join(F.filter(_lines(F.col("text")), lambda s: ~F.array_contains(found["__dropped"], _key(s))), "\n")
+    clean = F.when(found["__dropped"].isNotNull() & (F.trim(kept) != ""), kept).otherwise(F.col("text"))
     joined = docs.join(found, docs[site].eqNullSafe(found["__site"]), "left")
     return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the boilerplate lines of its source, and the number of lines taken out."""
+    """Every document without the boilerplate lines of its source, and the number of lines taken out; none of a null text."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text").withColumn("before", F.size(_lines(F.col("text"))))
     clean = drop_boilerplate(docs)
-    return clean.select("doc_id", "source", (F.col("before") - F.size(_lines(F.col("text")))).alias("n_removed"), "text")
+    return clean.select("doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(F.col("before") - F.size(_lines(F.col("text")))).alias("n_removed"), "text")

@@ -82,3 +82,5 @@ def test_boilerplate_lines_go_but_copies_stay(spark, none):
     assert got[105] == "a copied page\nwith two lines"
     assert got[200] == "menu home" and got[201] is None and got[202] == "menu home\nx"
     assert drop_boilerplate(none).columns == none.columns
+    clashing = spark.createDataFrame([(*p, "x", "y") for p in pages], "doc_id long, text string, source string, __dropped string, __site string")
+    assert {r.doc_id: r.text for r in drop_boilerplate(clashing).filter("__dropped = 'x'").collect()} == got
