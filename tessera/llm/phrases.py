@@ -36,7 +36,7 @@ COUNT_WORDS = 250_000
 #: Bits of the candidate filter: 16 MB, however many candidates there are.
 FILTER_BITS = 27
 #: First bits of a phrase's key, which name the range that its counts are added up in.
-RANGE_BITS = 10
+RANGE_BITS = 9
 #: Groups that a language's phrases are ranked in first.
 PARTS = 64
 
@@ -213,12 +213,13 @@ def _candidates(docs: DataFrame, support: int, longest: int, n_bytes: int, shard
                     yield _reports(keys, counts - hidden)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, hidden, number = np.zeros(1 << 32 - RANGE_BITS, np.int64), 0, 0
+        sums, hidden, number = np.zeros(1 << 32 - RANGE_BITS, np.uint32), 0, 0
         for batch in batches:
             for number, more, size, gaps, above in zip(*(batch[c].to_pylist() for c in ("range", "hidden", "size", "gaps", "above"))):
                 hidden += more
                 if size:
-                    sums[np.cumsum(_unpacked(gaps, size), dtype=np.uint32) & np.uint32(sums.size - 1)] += _unpacked(above, size)
+                    at = np.cumsum(_unpacked(gaps, size), dtype=np.uint32) & np.uint32(sums.size - 1)
+                    sums[at] = np.minimum(sums[at] + _unpacked(above, size).astype(np.int64), support)
         keys = np.flatnonzero((sums > 0) & (sums >= support - hidden)).astype(np.uint32) | np.uint32(number << 32 - RANGE_BITS)
         marks = np.zeros(1 << FILTER_BITS - RANGE_BITS, bool)
         for bits in _bits(keys):
@@ -240,10 +241,10 @@ def _passing(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _count(shard: Shard, marks: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
-    """Language, phrase, number of words and occurrences of all phrases that pass the filter; no words: all words."""
+    """Language, phrase and occurrences of all phrases that pass the filter; the phrase "" stands for all words."""
     names, of = np.unique(np.array(shard.langs, object).astype(str), return_inverse=True)
     sizes = np.bincount(of, np.diff(np.append(shard.first, shard.hashes.size)), names.size).astype(np.int64)
-    yield pa.record_batch({"lang": pa.array(names.tolist(), pa.string()), "phrase": [""] * names.size, "n_words": pa.array([0] * names.size, pa.int32()), "n": sizes})
+    yield pa.record_batch({"lang": pa.array(names.tolist(), pa.string()), "phrase": [""] * names.size, "n": sizes})
     held = shard.data.tobytes()
     steps, go_on = sequences(shard, longest), None
     while True:
@@ -259,7 +260,7 @@ def _count(shard: Shard, marks: np.ndarray, longest: int) -> Iterator[pa.RecordB
             phrases = [_BLANKS.sub(b" ", held[a:b]) for a, b in zip(shard.start[some].tolist(), shard.end[some + n - 1].tolist())]
             lang = of[np.searchsorted(shard.first, some, "right") - 1]
             yield pa.record_batch({"lang": pa.array(names.tolist(), pa.string()).take(pa.array(lang)), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                                   "n_words": pa.array(np.full(some.size, n, np.int32)), "n": counts[k:k + (1 << 17)]})
+                                   "n": counts[k:k + (1 << 17)]})
 
 
 def frequent_phrases(docs: DataFrame, folder: str, support: int = 100, longest: int = 5, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -280,8 +281,9 @@ def frequent_phrases(docs: DataFrame, folder: str, support: int = 100, longest:
         for shard in shards(batches, COUNT_WORDS, readable=True):
             yield from _count(shard, marks.value, longest)
 
-    counts = docs.mapInArrow(count, "lang string, phrase string, n_words int, n long").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
-    return write_table(counts.filter((F.col("n") >= support) | (F.col("n_words") == 0)), f"{folder}/frequent")
+    counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return write_table(counts.filter((F.col("n") >= support) | (F.col("phrase") == "")).select("lang", "phrase", n_words.alias("n_words"), "n"), f"{folder}/frequent")
 
 
 def collocations(docs: DataFrame, folder: str, support: int = 100, longest: int = 5, within_percent: int = 100, shard_words: int = SHARD_WORDS) -> DataFrame:
