@@ -13,25 +13,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import global_row_number
+from tessera.session import work_path
+from tessera.sources.tables import write_table
 
 
 def interleaved_key(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
     """A sort key from the numbers of the ranges that a row's numeric values lie in; 2 to the power of ``bits`` ranges each."""
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
     bounds = df.select(*[F.percentile_approx(c, steps, 10_000).alias(c) for c in columns]).first()  # fixed number of values
-    places = []
-    for i, c in enumerate(columns):
-        inner = sorted(set(bounds[c] or []))
-        number = F.size(F.filter(F.array(*map(F.lit, inner)), lambda b: b <= F.col(c))) if inner else F.lit(0)
-        places += [F.shiftleft(F.shiftright(number, k).bitwiseAND(1).cast("long"), k * len(columns) + i) for k in range(bits)]
+
+    def place(i: int, inner: list, number: int = 0) -> Column:
+        """The range's number as its bits of the key. The range is found by halving, as this runs for every row; ``number`` ranges lie below."""
+        if not inner:
+            return F.lit(sum((number >> k & 1) << (k * len(columns) + i) for k in range(bits))).cast("long")
+        half = len(inner) // 2
+        return F.when(F.col(columns[i]) < inner[half], place(i, inner[:half], number)).otherwise(place(i, inner[half + 1:], number + half + 1))
+
+    places = [F.when(F.col(c).isNotNull(), place(i, sorted(set(bounds[c] or [])))).otherwise(0) for i, c in enumerate(columns)]
     return reduce(lambda a, b: a.bitwiseOR(b), places)
 
 
 def write_interleaved(df: DataFrame, columns: list[str], path: str, files: int) -> DataFrame:
     """Write ``df`` as ``files`` Parquet files of equal size in the order of the interleaved key, and return the table.
 
-    Empty files aren't written, so a table with fewer rows has one file for each.
+    Empty files aren't written, so a table with fewer rows has one file for each. The rows are stored before they are counted,
+    cut into ranges and sorted, so ``df`` is computed once however many passes that takes.
     """
+    df = write_table(df, work_path(df.sparkSession, "rows_to_interleave"))
     total = max(df.count(), 1)
     numbered = global_row_number(df.withColumn("__key", interleaved_key(df, columns)), [F.col("__key"), *map(F.col, columns)], "__row")
     part = F.floor((F.col("__row") - 1) * files / total).cast("int")

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import share_read, write_interleaved
+from tessera.operators.layout import interleaved_key, share_read, write_interleaved
 from tessera.operators.measures import Model, Relation
 from tessera.plans import business_report as b
+from tessera.plans.order_items import silver_with_payload
+from tessera.plans.star import build_order_lines
 from tests.oracle import assert_matches_sql
 
 
@@ -32,3 +34,34 @@ def test_filters_on_either_column_skip_most_files(spark, root, scratch):
     sizes = [r["count"] for r in table.groupBy(F.col("_metadata.file_path")).count().collect()]
     assert len(sizes) == 25 and max(sizes) <= min(sizes) + 1
     assert all(r.mean_share_read < 0.5 for r in share_read(table, ["a", "b"]).collect())
+
+
+def counted(df, column):
+    """``df`` with a count of how many times a row's ``column`` was computed."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def see(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(see, df.schema[column].dataType).asNondeterministic()(column)), seen
+
+
+def test_rows_to_lay_out_are_computed_once(spark, scratch):
+    rows, seen = counted(spark.range(3000).select((F.col("id") % 71).alias("a"), F.pmod(F.xxhash64("id"), F.lit(90)).alias("b")), "a")
+    assert write_interleaved(rows, ["a", "b"], f"{scratch}/table", 20).count() == seen.value == 3000
+
+
+def test_order_lines_compute_their_orders_once(spark, root):
+    orders = silver_with_payload(spark, root).limit(500).localCheckpoint()
+    watched, seen = counted(orders, "customer_id")
+    lines = build_order_lines(spark, root, watched)
+    assert lines.exceptAll(build_order_lines(spark, root, orders)).isEmpty() and 0 < seen.value <= 500
+
+
+def test_interleaved_key_takes_the_bits_of_the_range_numbers_in_turn(spark):
+    rows = spark.createDataFrame([(v, 10.0 * v) for v in range(8)] + [(None, 75.0), (-5, None)], "a long, b double")
+    bounds = rows.select(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000) for c in rows.columns]).first()
+    for r in rows.withColumn("key", interleaved_key(rows, ["a", "b"], bits=2)).collect():
+        a, b_ = (sum(x <= v for x in inner) if v is not None else 0 for v, inner in zip((r.a, r.b), bounds))
+        assert r.key == (a & 1) + 2 * (b_ & 1) + 4 * (a >> 1) + 8 * (b_ >> 1)
