Store customer versions once for gold_tier_revenue and carry them in one pass

Symptom: gold_tier_revenue shuffled 196 MB for 0.04 GB of input, more than half of it small customer changes sent again and again.
Evidence: The plan had 59 exchanges. The join by time read the customer versions several times, each time rebuilding them from the change feed, and sent each order's key and time twice.
Fix: The versions are stored before the join. The forward fill finds what to carry into a day with one summary of all days instead of two that are joined, and orders share key and time columns with the versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 481 s, shuffle 2.00 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 235 -> 193 MB; at 6 GB of input CPU 1738 -> 1350 s, shuffle 12.18 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 660 -> 492 s, shuffle 1.96 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 193 MB.

@@ -120,16 +120,11 @@ def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     framed = df.withColumn(b, bucket)
     running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     framed = framed.withColumn("__fill", F.last(F.col(col), ignorenulls=True).over(running))
-    last_in_bucket = (framed.filter(F.col(col).isNotNull()).groupBy(*keys, b)
-                      .agg(F.max_by(F.col(col), F.struct(*order)).alias("__blast")))
-    carry = last_in_bucket.withColumn("__carry", F.last("__blast", ignorenulls=True).over(
-        Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
-    # A bucket without any value has no summary row; it takes the carry of the nearest earlier summary row.
-    buckets = framed.select(*keys, b).distinct()
-    carry = (buckets.join(carry, [*keys, b], "left")
-             .withColumn("__carry", F.last(F.coalesce("__blast", "__carry"), ignorenulls=True).over(
-                 Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)))
-             .select(*keys, b, "__carry"))
+    # One row per bucket, also for buckets without any value: these pass on what came before them.
+    when = F.when(F.col(col).isNotNull(), F.struct(*order))
+    carry = (framed.filter(F.col(b).isNotNull()).groupBy(*keys, b).agg(F.max_by(F.col(col), when).alias("__blast"))
+             .select(*keys, b, F.last("__blast", ignorenulls=True).over(
+                 Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)).alias("__carry")))
     return (framed.join(carry, [*keys, b], "left")
             .withColumn(name, F.coalesce("__fill", "__carry")).drop(b, "__fill", "__carry"))
 

@@ -24,6 +24,20 @@ def test_join_asof_matches_brute_force(spark):
     assert got == expected
 
 
+def test_join_asof_with_missing_keys_and_times(spark):
+    # Made-up prices and trades; some lack their key or time, and "A" has days with trades only.
+    day = dt.datetime
+    p = spark.createDataFrame([("A", day(2024, 1, 1, 9), 10.0), ("A", day(2024, 1, 1, 9, 30), None), ("A", None, 99.0), ("B", None, 98.0),
+                               (None, day(2024, 1, 1, 9), 97.0)], "sym string, pts timestamp, price double")
+    t = spark.createDataFrame([(1, "A", day(2024, 1, 1, 9)), (2, "A", day(2024, 1, 2)), (3, "A", day(2024, 1, 7)), (3, "A", day(2024, 1, 7)), (4, "A", None),
+                               (5, "B", day(2024, 1, 1)), (6, None, day(2024, 1, 1, 10)), (7, None, day(2024, 1, 2))], "trade_id int, sym string, tts timestamp")
+    got = sorted((r.trade_id, r.price) for r in rel.join_asof(t, p, ["sym"], "tts", "pts", ["price"]).collect())
+    assert got == [(1, 10.0), (2, None), (3, None), (3, None), (4, 99.0), (5, None), (6, 97.0), (7, None)]
+    assert rel.join_asof(t.limit(0), p, ["sym"], "tts", "pts", ["price"]).isEmpty()
+    dated = t.select("trade_id", "sym", F.to_date("tts").alias("day"))
+    assert rel.join_asof(dated, p, ["sym"], "day", "pts", ["price"]).dtypes == [*dated.dtypes, ("price", "double")]
+
+
 def test_hierarchy_depths(spark):
     # Made-up org chart: two roots, a three-level branch, and a two-node cycle with no root.
     edges = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 1), (10, None), (20, 21), (21, 20)],
