Keep order columns on the lines of monthly_business_report and build its customer history once

Symptom: monthly_business_report shuffled 320 MB for 0.04 GB of input, though its lines and orders were stored already.
Evidence: The plan had 13 sort-merge joins and 68 exchanges. Each of the four sections joined all lines with their orders again for the customer and the date, the region section did so twice, and the customer history was built from the change feed twice.
Fix: Lines are stored with the customer and date of their order, and the region section uses the region that they have already. The customer history is stored first and serves both the lines and the tier section.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 1049 s, shuffle 3.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.19 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 3890 -> 3892 s, shuffle 20.01 -> 13.06 GB, spill 0.20 -> 0.96 GB, read 6.22 -> 6.92 GB, longest task 33 -> 41 s, peak JVM execution memory of a task 1208 -> 1008 MB; with hot keys, at 1 GB of input CPU 1188 -> 1051 s, shuffle 3.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.17 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 319 -> 235 MB.

@@ -16,19 +16,21 @@ from tessera.session import work_path
 from tessera.sources.tables import read_table, write_table
 
 #: Sections of the report and the attribute that their members are.
-SECTIONS = {"region": "orders.region", "category": "products.category", "tier": "customers.loyalty_tier"}
+SECTIONS = {"region": "region", "category": "products.category", "tier": "customers.loyalty_tier"}
 
 
 def sales_model(spark: SparkSession, root: str) -> Model:
     """Lines of completed orders with a date, the tables around them, and measures for any grain."""
     folder = work_path(spark, "sales_model")
     orders = write_table(merged_orders(spark, root, payload=True).filter("status = 'completed' and order_date is not null"), f"{folder}/orders")
-    lines = write_table(build_order_lines(spark, root, orders), f"{folder}/lines")
+    customers = write_table(build_history(load_changes(spark, root)), f"{folder}/customers")
+    # Lines carry what the measures and months need of their order, so that no question has to join the orders for it.
+    lines = write_table(build_order_lines(spark, root, orders, customers, keep=("customer_id", "order_date")), f"{folder}/lines")
     return Model(
-        fact=lines.join(orders.select("order_id", "customer_id", "order_date"), "order_id"),
+        fact=lines,
         relations={"orders": Relation(orders, "order_id", "order_id"),
                    "products": Relation(build_product_dimension(read_table(spark, root, "products")), "product_key", "product_key"),
-                   "customers": Relation(write_table(build_history(load_changes(spark, root)), f"{folder}/customers"), "customer_key", "customer_key")},
+                   "customers": Relation(customers, "customer_key", "customer_key")},
         measures={"revenue": F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(22,2)"), "orders": F.count_distinct("order_id"),
                   "buyers": F.count_distinct("customer_id")})
 

@@ -14,6 +14,14 @@ def test_report_matches_sql(spark, data_root, name):
     assert assert_matches_sql(b.monthly_business_report(spark, data_root(name)), b.MONTHLY_BUSINESS_REPORT_SQL, data_root(name)) > 0
 
 
+def test_months_and_regions_of_lines_need_no_join(spark, root):
+    model = b.sales_model(spark, root)
+    regions = model.evaluate({"month": F.trunc("order_date", "month"), "region": b.SECTIONS["region"]}, list(model.measures))
+    assert "Join" not in regions._jdf.queryExecution().optimizedPlan().toString()
+    same = model.evaluate({"month": F.trunc("order_date", "month"), "region": "orders.region"}, list(model.measures))
+    assert regions.exceptAll(same).isEmpty() and regions.count() == same.count() > 0
+
+
 def test_only_tables_on_the_way_to_the_attributes_are_joined(spark):
     fact = spark.createDataFrame([(1, 10), (1, 20), (2, 5), (9, 1)], "product long, amount long")
     products = spark.createDataFrame([(1, 7), (2, 8)], "id long, brand long")
